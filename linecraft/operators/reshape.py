@@ -15,12 +15,13 @@ def game_sides(games: DataFrame) -> DataFrame:
     return games.select("game_id", *SIDES).unpivot("game_id", SIDES, "type", "team")
 
 
-def team_perspective(games: DataFrame) -> DataFrame:
+def team_perspective(games: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Each game from both sides: team, opponent, scores, and margin and line from the team's view.
 
     The away row swaps teams and scores and negates ``result`` and
     ``spread_line``. ``team_cover`` is 1 when the team's margin beats its line.
-    One pass over ``games``; no shuffle.
+    ``carry`` names game columns kept on both rows. One pass over ``games``;
+    no shuffle.
     """
     home = F.struct(
         F.col("home_team").alias("team"), F.col("away_team").alias("opponent"),
@@ -32,7 +33,7 @@ def team_perspective(games: DataFrame) -> DataFrame:
         F.col("away_score").alias("team_score"), F.col("home_score").alias("opponent_score"),
         (F.lit(0) - F.col("result")).alias("result"), negate("spread_line").alias("spread_line"),
     )
-    rows = games.select("game_id", F.inline(F.array(home, away)))
+    rows = games.select("game_id", *(carry or []), F.inline(F.array(home, away)))
     return rows.withColumn("team_cover", cover_flag("result", "spread_line"))
 
 
