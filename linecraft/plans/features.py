@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linecraft.functions.codes import canonicalize
 from linecraft.operators.aggregate import MEASURE_NAMES, team_game_columns, team_game_totals
-from linecraft.operators.reshape import SIDES, game_sides, pivot_sides
+from linecraft.operators.reshape import SIDES, pivot_sides
+from linecraft.operators.reshape import game_sides as sides_of
 from linecraft.operators.windows import trailing_rates, trailing_totals, weekly_ranks
 from linecraft.session import fresh_work_path
 from linecraft.sources.tables import Tables
@@ -56,7 +57,7 @@ def matchups_from_ranks(ranked: DataFrame, games_canon: DataFrame) -> DataFrame:
 
     A game is kept only when both of its teams have a ranked row.
     """
-    sides = game_sides(games_canon)
+    sides = sides_of(games_canon)
     labelled = ranked.join(sides, ["game_id", "team"], "inner")
     wide = pivot_sides(labelled, ["season", "game_id"], "type", SIDES, per_side_values())
     both = wide.where(
@@ -125,10 +126,10 @@ def matchup_features(spark: SparkSession, data_dir: str, window: int = 4) -> Dat
     return written(spark, matchup_features_df(Tables(spark, data_dir), window), "matchup_features")
 
 
-def game_sides_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's two teams as two rows labelled ``away_team`` / ``home_team``."""
     t = Tables(spark, data_dir)
-    return game_sides(canonical_games(t.games, t.aliases))
+    return sides_of(canonical_games(t.games, t.aliases))
 
 
 def schedules_for_seasons(spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None) -> DataFrame:

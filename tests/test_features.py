@@ -13,7 +13,7 @@ CASES = [
     (features.trailing_team_rates, features_sql.TRAILING_TEAM_RATES_SQL),
     (features.weekly_team_ranks, features_sql.WEEKLY_TEAM_RANKS_SQL),
     (features.matchup_features, features_sql.MATCHUP_FEATURES_SQL),
-    (features.game_sides_job, features_sql.GAME_SIDES_SQL),
+    (features.game_sides, features_sql.GAME_SIDES_SQL),
     (features.schedules_for_seasons, features_sql.SCHEDULES_FOR_SEASONS_SQL),
 ]
 
