@@ -32,18 +32,33 @@ def upsert_partitions(
     key: list[str],
     path: str,
     partition_by: list[str],
+    replaced: DataFrame | None = None,
+    keys_may_move: bool = True,
 ) -> None:
-    """Merge ``batch`` into the table at ``path``; a batch row replaces the stored row with its key."""
+    """Merge ``batch`` into the table at ``path``.
+
+    Stored rows whose ``key`` appears in ``batch`` (or in ``replaced``, which
+    lists keys to drop even when the batch has no new row for them) are
+    replaced by the batch rows. When ``keys_may_move`` is False a key never
+    changes partition, so only the batch's partitions are read (the
+    semi-join on partition columns lets the planner prune partitions).
+    """
     stored = read_stored(spark, path)
     if stored is None:
         merged = batch
     else:
         stored = stored.select(*batch.columns)
-        batch_keys = batch.select(*key).distinct()
-        # Partitions that change: those of the batch, and those holding a stored
-        # row whose key now moves (so the old copy is dropped from it).
-        moved = stored.join(batch_keys, key, "left_semi").select(*partition_by)
-        touched = batch.select(*partition_by).unionByName(moved).distinct()
+        batch_keys = batch.select(*key)
+        if replaced is not None:
+            batch_keys = batch_keys.unionByName(replaced.select(*key))
+        batch_keys = batch_keys.distinct()
+        touched = batch.select(*partition_by)
+        if replaced is not None and not keys_may_move:
+            touched = touched.unionByName(replaced.select(*partition_by))
+        if keys_may_move:
+            # Partitions holding a stored row whose key now moves also change.
+            touched = touched.unionByName(stored.join(batch_keys, key, "left_semi").select(*partition_by))
+        touched = touched.distinct()
         kept = (
             stored.join(touched, partition_by, "left_semi")
             .join(batch_keys, key, "left_anti")

@@ -52,19 +52,24 @@ def team_game_efficiency_df(tables: Tables) -> DataFrame:
     return team_game_totals(tables.plays, tables.aliases)
 
 
-def matchups_from_ranks(ranked: DataFrame, games_canon: DataFrame) -> DataFrame:
+def matchups_from_ranks(ranked: DataFrame, games_canon: DataFrame, with_week: bool = False) -> DataFrame:
     """Label ranked rows home or away, widen to one row per game, attach schedule context.
 
-    A game is kept only when both of its teams have a ranked row.
+    A game is kept only when both of its teams have a ranked row. With
+    ``with_week`` the week of the ranked rows is kept as a last column.
     """
     sides = sides_of(games_canon)
     labelled = ranked.join(sides, ["game_id", "team"], "inner")
     wide = pivot_sides(labelled, ["season", "game_id"], "type", SIDES, per_side_values())
+    if with_week:
+        weeks = labelled.groupBy("season", "game_id").agg(F.max("week").alias("week"))
+        wide = wide.join(weeks, ["season", "game_id"])
     both = wide.where(
         F.col("total_rush_epa_away_team").isNotNull() & F.col("total_rush_epa_home_team").isNotNull()
     )
     context = games_canon.select("game_id", *CONTEXT_COLUMNS)
-    return both.join(context, "game_id", "left").select(*matchup_columns())
+    cols = matchup_columns() + (["week"] if with_week else [])
+    return both.join(context, "game_id", "left").select(*cols)
 
 
 def matchup_features_df(tables: Tables, window: int = 4) -> DataFrame:
