@@ -15,8 +15,9 @@ from linecraft.sources.tables import Tables
 # Deciles reported for play EPA.
 EPA_QUANTILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the register count of the distinct-count sketch: about 0.8% relative
+# standard error at large counts; small counts are held exactly in the sketch's list mode.
+SKETCH_LG_K = 14
 # A row delivered this long after its game's first delivery is late.
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -120,10 +121,14 @@ def feed_quality_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_games_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season and season type: a distinct-count estimate of games in the feed, and exact row counts."""
+    """Per season and season type: a distinct-count estimate of games in the feed, and exact row counts.
+
+    Uses a mergeable HyperLogLog sketch, built per partition and merged after
+    the shuffle, so memory per group stays fixed however many games there are.
+    """
     p = Tables(spark, data_dir).plays
     return p.groupBy("season", "season_type").agg(
-        F.approx_count_distinct("game_id", DISTINCT_RSD).cast("bigint").alias("games"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("game_id", SKETCH_LG_K)).cast("bigint").alias("games"),
         F.count(F.lit(1)).alias("plays_rows"),
     )
 
