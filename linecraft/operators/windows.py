@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecraft.operators.aggregate import MEASURE_NAMES
+from linecraft.operators.sequence import ordered_prefix, shifted_sums
 
 PANEL_PARTITION = ["season", "team"]
 PANEL_ORDER = ["week", "game_id"]
@@ -25,28 +26,53 @@ def full_frame_sum(c: str, frame, length: int) -> Column:
     return F.when(F.count(F.col(c)).over(frame) == length, F.sum(F.col(c)).over(frame))
 
 
-def trailing_totals(team_games: DataFrame, window: int = 4) -> DataFrame:
+def _panel_index(team_games: DataFrame) -> DataFrame:
+    indexed = ordered_prefix(team_games, PANEL_PARTITION, [F.col(c) for c in PANEL_ORDER])
+    return indexed.withColumn("_idx", F.col("_before") + 1).drop("_before")
+
+
+def _measure_columns() -> list[str]:
+    return [f"total_{m}_{kind}" for m in MEASURE_NAMES for kind in ("epa", "plays")]
+
+
+def trailing_totals(team_games: DataFrame, window: int = 4, split_groups: bool = False) -> DataFrame:
     """Sums of each measure's EPA and plays over this game and the ``window - 1`` before it.
 
-    NULL until the team has ``window`` games in the season.
+    NULL until the team has ``window`` games in the season. With
+    ``split_groups`` no team-season is processed in a single task.
     """
+    cols = ["game_id", "team"] + [f"sum_{m}_{kind}" for m in MEASURE_NAMES for kind in ("epa", "plays")]
+    if split_groups:
+        out = shifted_sums(_panel_index(team_games), PANEL_PARTITION, _measure_columns(), list(range(window)))
+        for m in MEASURE_NAMES:
+            for kind in ("epa", "plays"):
+                out = out.withColumn(f"sum_{m}_{kind}",
+                                     F.when(F.col("_rows") == window, F.col(f"_sum_total_{m}_{kind}")))
+        return out.select(*cols)
     frame = _panel(-(window - 1), 0)
-    cols = ["game_id", "team"]
     out = team_games
     for m in MEASURE_NAMES:
         out = out.withColumn(f"sum_{m}_epa", full_frame_sum(f"total_{m}_epa", frame, window))
         out = out.withColumn(f"sum_{m}_plays", full_frame_sum(f"total_{m}_plays", frame, window))
-        cols += [f"sum_{m}_epa", f"sum_{m}_plays"]
     return out.select(*cols)
 
 
-def trailing_rates(team_games: DataFrame, window: int = 4) -> DataFrame:
+def trailing_rates(team_games: DataFrame, window: int = 4, split_groups: bool = False) -> DataFrame:
     """EPA per play over the ``window`` games before this one, for each measure.
 
     A ratio of sums, not a mean of per-game ratios; the current game is
     excluded, so a game's own plays never feed its own rate. NULL until
-    ``window`` earlier games exist that season.
+    ``window`` earlier games exist that season. With ``split_groups`` no
+    team-season is processed in a single task.
     """
+    if split_groups:
+        cols = team_games.columns
+        out = shifted_sums(_panel_index(team_games), PANEL_PARTITION, _measure_columns(),
+                           list(range(1, window + 1)))
+        for m in MEASURE_NAMES:
+            ratio = F.try_divide(F.col(f"_sum_total_{m}_epa"), F.col(f"_sum_total_{m}_plays").cast("double"))
+            out = out.withColumn(f"rolling_{m}_epa_avg", F.when(F.col("_rows") == window, ratio))
+        return out.select(*cols, *[f"rolling_{m}_epa_avg" for m in MEASURE_NAMES])
     frame = _panel(-window, -1)
     out = team_games
     for m in MEASURE_NAMES:
@@ -68,13 +94,34 @@ def average_rank(c: str, partition: list[str], descending: bool) -> Column:
     return ((F.rank().over(w) + F.count(F.lit(1)).over(w)) / F.lit(2.0)).cast("double")
 
 
-def weekly_ranks(rates: DataFrame, partition: list[str] = RANK_PARTITION) -> DataFrame:
+def split_average_rank(df: DataFrame, c: str, partition: list[str], descending: bool, out: str) -> DataFrame:
+    """``average_rank`` without a single task per partition group.
+
+    Equal values are counted once per (group, value); the ordered prefix of
+    those counts gives the rows strictly ahead, and the tie group's mean
+    position is ``ahead + (ties + 1) / 2``.
+    """
+    counts = df.groupBy(*partition, c).agg(F.count(F.lit(1)).alias("_ties"))
+    order = F.col(c).desc() if descending else F.col(c).asc()
+    ahead = ordered_prefix(counts, partition, [order], weight="_ties")
+    ranks = ahead.select(*partition, c, ((F.col("_before") + (F.col("_ties") + 1) / F.lit(2.0))).alias(out))
+    return df.join(ranks, [*partition, c], "left")
+
+
+def weekly_ranks(rates: DataFrame, partition: list[str] = RANK_PARTITION, split_groups: bool = False) -> DataFrame:
     """Rank team-games with a full history within each season-week.
 
     Offense rates rank high-to-low, defense rates (EPA allowed) low-to-high.
-    Rows without a trailing rate are left out before ranking.
+    Rows without a trailing rate are left out before ranking. With
+    ``split_groups`` no season-week is processed in a single task.
     """
     ranked = rates.where(F.col("rolling_rush_epa_avg").isNotNull())
+    if split_groups:
+        cols = ranked.columns
+        for m in MEASURE_NAMES:
+            ranked = split_average_rank(ranked, f"rolling_{m}_epa_avg", partition, not m.endswith("_def"),
+                                        f"rolling_{m}_epa_avg_rank")
+        return ranked.select(*cols, *[f"rolling_{m}_epa_avg_rank" for m in MEASURE_NAMES])
     for m in MEASURE_NAMES:
         descending = not m.endswith("_def")
         ranked = ranked.withColumn(

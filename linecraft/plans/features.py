@@ -7,6 +7,7 @@ plays -> team_game_efficiency -> trailing_team_rates -> weekly_team_ranks
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,41 @@ def team_game_efficiency_df(tables: Tables) -> DataFrame:
     return team_game_totals(tables.plays, tables.aliases)
 
 
+# Largest window group (team-season or season-week rows) sorted in one task;
+# beyond it the windows switch to their range-partitioned form.
+SINGLE_TASK_ROWS = 5_000_000
+
+
+@dataclass
+class GroupSplits:
+    """Whether team-season panels and season-week rank groups are too large for one task."""
+
+    panel: bool
+    weeks: bool
+
+
+def measure_group_splits(games: DataFrame, limit: int = SINGLE_TASK_ROWS) -> GroupSplits:
+    """Bound the window group sizes from the schedule, which is small next to the feed.
+
+    A team-season has at most as many team-game rows as the team has games,
+    and a season-week at most two per game.
+    """
+    sides = games.select("season", "week", F.explode(F.array("away_team", "home_team")).alias("team"))
+    panel = sides.groupBy("season", "team").count().agg(F.max("count")).first()[0] or 0
+    weeks = sides.groupBy("season", "week").count().agg(F.max("count")).first()[0] or 0
+    return GroupSplits(panel=panel > limit, weeks=weeks > limit)
+
+
+def rates_df(tables: Tables, window: int = 4, splits: GroupSplits | None = None) -> DataFrame:
+    splits = splits or measure_group_splits(tables.games)
+    return trailing_rates(team_game_efficiency_df(tables), window, splits.panel)
+
+
+def ranks_df(tables: Tables, window: int = 4, splits: GroupSplits | None = None) -> DataFrame:
+    splits = splits or measure_group_splits(tables.games)
+    return weekly_ranks(rates_df(tables, window, splits), split_groups=splits.weeks)
+
+
 def matchups_from_ranks(ranked: DataFrame, games_canon: DataFrame, with_week: bool = False) -> DataFrame:
     """Label ranked rows home or away, widen to one row per game, attach schedule context.
 
@@ -72,10 +108,9 @@ def matchups_from_ranks(ranked: DataFrame, games_canon: DataFrame, with_week: bo
     return both.join(context, "game_id", "left").select(*cols)
 
 
-def matchup_features_df(tables: Tables, window: int = 4) -> DataFrame:
+def matchup_features_df(tables: Tables, window: int = 4, splits: GroupSplits | None = None) -> DataFrame:
     games_canon = canonical_games(tables.games, tables.aliases)
-    ranked = weekly_ranks(trailing_rates(team_game_efficiency_df(tables), window))
-    return matchups_from_ranks(ranked, games_canon)
+    return matchups_from_ranks(ranks_df(tables, window, splits), games_canon)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -110,17 +145,18 @@ def team_game_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_game_totals(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:
     """Per team-game: EPA and play sums over this game and the three before it that season."""
-    return trailing_totals(team_game_efficiency_df(Tables(spark, data_dir)), window)
+    t = Tables(spark, data_dir)
+    return trailing_totals(team_game_efficiency_df(t), window, measure_group_splits(t.games).panel)
 
 
 def trailing_team_rates(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:
     """Per team-game: EPA per play over the team's four previous games of the season."""
-    return trailing_rates(team_game_efficiency_df(Tables(spark, data_dir)), window)
+    return rates_df(Tables(spark, data_dir), window)
 
 
 def weekly_team_ranks(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:
     """Per team-game with full history: the four trailing rates ranked within the season-week."""
-    return weekly_ranks(trailing_rates(team_game_efficiency_df(Tables(spark, data_dir)), window))
+    return ranks_df(Tables(spark, data_dir), window)
 
 
 def matchup_features(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:

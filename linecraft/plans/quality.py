@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.missing import is_number
 from linecraft.operators.clean import latest_deliveries
 from linecraft.operators.profile import missing_profile
-from linecraft.operators.windows import trailing_rates
-from linecraft.plans.features import matchup_features_df, team_game_efficiency_df
+from linecraft.plans.features import matchup_features_df, rates_df
 from linecraft.sources.tables import Tables
 
 # Deciles reported for play EPA.
@@ -29,7 +28,7 @@ def plays_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates_missing_profile(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:
     """Missing values per column of the trailing-rate table; the rates miss exactly the warm-up rows."""
-    return missing_profile(trailing_rates(team_game_efficiency_df(Tables(spark, data_dir)), window))
+    return missing_profile(rates_df(Tables(spark, data_dir), window))
 
 
 def matchup_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def matchup_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def warmup_audit(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:
     """Per season: team-game rows, warm-up rows without a trailing rate, what the schedule implies, rows left."""
     t = Tables(spark, data_dir)
-    rates = trailing_rates(team_game_efficiency_df(t), window)
+    rates = rates_df(t, window)
     per_team = rates.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("rolling_rush_epa_avg").isNull()).alias("missing"),

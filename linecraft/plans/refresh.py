@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linecraft.operators.aggregate import team_game_totals
 from linecraft.operators.store import read_stored, upsert_partitions
 from linecraft.operators.windows import trailing_rates, weekly_ranks
-from linecraft.plans.features import canonical_games, matchup_columns, matchups_from_ranks
+from linecraft.plans.features import canonical_games, matchup_columns, matchups_from_ranks, measure_group_splits
 
 STORE_PARTITIONS = ["season", "week"]
 
@@ -24,8 +24,10 @@ def matchup_week_rows(plays: DataFrame, games: DataFrame, aliases: DataFrame, se
                       window: int = 4) -> DataFrame:
     """Matchup rows of one season-week, with a ``week`` column, from plays and games through that week."""
     p = plays.where((F.col("season") == season) & (F.col("week") <= week))
-    ranked = weekly_ranks(trailing_rates(team_game_totals(p, aliases), window)).where(F.col("week") == week)
     g = canonical_games(games.where(F.col("season") == season), aliases)
+    splits = measure_group_splits(g)
+    rates = trailing_rates(team_game_totals(p, aliases), window, splits.panel)
+    ranked = weekly_ranks(rates, split_groups=splits.weeks).where(F.col("week") == week)
     return matchups_from_ranks(ranked, g, with_week=True)
 
 

@@ -131,3 +131,36 @@ def test_regression_metrics_hand_cases(spark):
     b = spark.createDataFrame([(0.0, 1.0), (2.0, 1.0)], "y double, p double")
     got = {r.metric: r.value for r in regression_metrics(b, "y", "p").collect()}
     assert got["mae"] == 1 and math.isinf(got["mape"]) and got["rmse"] == 1 and got["rsq"] is None
+
+
+def _rows(df, key):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple(str(v) for v in r[:key]))
+
+
+def test_split_group_windows_equal_window_functions(spark):
+    # One made-up team plays most of the games, as a hot key would.
+    rows = []
+    for season in (2020, 2021):
+        for i in range(60):
+            team = "HOT" if i % 5 else f"T{i % 7}"
+            r = {"game_id": f"{season}_{i:03d}", "season": season, "week": 1 + i // 6, "team": team}
+            for m in MEASURE_NAMES:
+                r[f"total_{m}_epa"] = float((i * 7) % 11) / 4 - 1
+                r[f"total_{m}_plays"] = 1 + i % 9
+            rows.append(Row(**r))
+    df = spark.createDataFrame(rows)
+    assert _rows(trailing_totals(df, split_groups=True), 2) == _rows(trailing_totals(df), 2)
+    plain, split = trailing_rates(df), trailing_rates(df, split_groups=True)
+    assert _rows(split.select(*plain.columns), 4) == _rows(plain, 4)
+    from linecraft.operators.windows import weekly_ranks
+    a = weekly_ranks(plain)
+    b = weekly_ranks(plain, split_groups=True).select(*a.columns)
+    assert _rows(b, 4) == _rows(a, 4)
+
+
+def test_split_rank_shares_ties(spark):
+    from linecraft.operators.windows import split_average_rank
+    df = spark.createDataFrame([(1, 0.5), (1, 0.25), (1, 0.25), (1, 0.0), (2, 1.0)], "g int, v double")
+    d = split_average_rank(df, "v", ["g"], True, "d")
+    got = sorted((r.g, r.v, r.d) for r in d.collect())
+    assert got == [(1, 0.0, 4.0), (1, 0.25, 2.5), (1, 0.25, 2.5), (1, 0.5, 1.0), (2, 1.0, 1.0)]
