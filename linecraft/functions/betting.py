@@ -49,3 +49,12 @@ def pick_side(pred, label, home_team, away_team) -> Column:
 def hit_flag(pick, actual) -> Column:
     """1 when the pick covered, 0 when it did not, NULL without a pick."""
     return (_c(pick) == _c(actual)).cast("int")
+
+
+def ats_outcome(result: Column | str = "result", spread_line: Column | str = "spread_line") -> Column:
+    """A side's result against its line: cover, fail, push, or unsettled when either value is missing."""
+    r, s = _c(result), _c(spread_line)
+    return (
+        F.when(r > s, F.lit("cover")).when(r < s, F.lit("fail")).when(r == s, F.lit("push"))
+        .otherwise(F.lit("unsettled"))
+    )

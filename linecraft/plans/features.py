@@ -143,6 +143,29 @@ def team_game_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(spark, team_game_efficiency_df(Tables(spark, data_dir)), "team_game_efficiency")
 
 
+def season_totals(team_games: DataFrame) -> DataFrame:
+    """Per (season, team): games, summed plays and EPA per play of each measure over the season.
+
+    EPA per play is a ratio of season sums. A franchise holding many of the
+    team-game rows only adds rows to its group; partial aggregation runs before
+    the shuffle, so each task sends one row per group it saw.
+    """
+    sums = [F.count(F.lit(1)).alias("games")]
+    for m in MEASURE_NAMES:
+        sums += [F.sum(f"total_{m}_plays").alias(f"{m}_plays"), F.sum(f"total_{m}_epa").alias(f"_{m}_epa")]
+    totals = team_games.groupBy("season", "team").agg(*sums)
+    return totals.select(
+        "season", "team", "games", *[f"{m}_plays" for m in MEASURE_NAMES],
+        *[F.try_divide(F.col(f"_{m}_epa"), F.col(f"{m}_plays").cast("double")).alias(f"{m}_epa_per_play")
+          for m in MEASURE_NAMES],
+    )
+
+
+def team_season_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and regular season: games, play counts and EPA per play, rushing and passing, offense and defense."""
+    return season_totals(team_game_efficiency_df(Tables(spark, data_dir)))
+
+
 def trailing_game_totals(spark: SparkSession, data_dir: str, window: int = 4) -> DataFrame:
     """Per team-game: EPA and play sums over this game and the three before it that season."""
     t = Tables(spark, data_dir)

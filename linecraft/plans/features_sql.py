@@ -74,6 +74,18 @@ team_game_efficiency AS (
 
 TEAM_GAME_EFFICIENCY_SQL = "WITH" + TEAM_GAME_EFFICIENCY_CTES + "\nSELECT * FROM team_game_efficiency"
 
+TEAM_SEASON_EFFICIENCY_SQL = "WITH" + TEAM_GAME_EFFICIENCY_CTES + """
+SELECT season, team, CAST(count(*) AS BIGINT) AS games,
+       CAST(sum(total_rush_plays) AS BIGINT) AS rush_plays, CAST(sum(total_pass_plays) AS BIGINT) AS pass_plays,
+       CAST(sum(total_rush_def_plays) AS BIGINT) AS rush_def_plays,
+       CAST(sum(total_pass_def_plays) AS BIGINT) AS pass_def_plays,
+       sum(total_rush_epa) / sum(total_rush_plays) AS rush_epa_per_play,
+       sum(total_pass_epa) / sum(total_pass_plays) AS pass_epa_per_play,
+       sum(total_rush_def_epa) / sum(total_rush_def_plays) AS rush_def_epa_per_play,
+       sum(total_pass_def_epa) / sum(total_pass_def_plays) AS pass_def_epa_per_play
+FROM team_game_efficiency GROUP BY season, team
+"""
+
 TRAILING_GAME_TOTALS_SQL = "WITH" + TEAM_GAME_EFFICIENCY_CTES + """
 SELECT game_id, team,
     CASE WHEN count(*) OVER w = 4 THEN sum(total_rush_epa) OVER w END AS sum_rush_epa,

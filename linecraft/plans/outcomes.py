@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.functions.betting import covering_team
+from linecraft.functions.betting import ats_outcome, covering_team
 from linecraft.functions.codes import alias_lookup, normalize_code
 from linecraft.operators.reshape import team_perspective
 from linecraft.operators.sizing import bounded_broadcast
-from linecraft.plans.features import canonical_games
+from linecraft.operators.streaks import longest_runs
+from linecraft.plans.features import canonical_games, measure_group_splits
 from linecraft.sources.tables import Tables
 
 # Quantiles reported for the point spread: quartiles and the outer deciles.
@@ -71,6 +72,25 @@ def ats_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ats_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season: games played, and the longest runs of covers and of failures to cover.
+
+    Games are taken in season order (week, then game id), all game types
+    included. A push or a game without a result or line ends both kinds of
+    run. The runs are found with grouped counts rather than a scan of each
+    team-season, and a franchise that plays a large share of the games is
+    spread over many tasks when its season is too large for one.
+    """
+    t = Tables(spark, data_dir)
+    games = canonical_games(t.games, t.aliases)
+    rows = team_perspective(games, carry=["season", "week"]).withColumn("outcome", ats_outcome())
+    split = measure_group_splits(t.games).panel
+    return longest_runs(
+        rows, ["season", "team"], [F.col("week"), F.col("game_id"), F.col("outcome")], "outcome",
+        {"cover": "longest_cover_streak", "fail": "longest_fail_streak"}, split_groups=split,
+    )
+
+
 def season_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and game type: games with a line and result, mean line and margin, and home cover rates."""
     g = Tables(spark, data_dir).games.where(F.col("spread_line").isNotNull() & F.col("result").isNotNull())

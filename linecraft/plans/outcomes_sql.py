@@ -96,3 +96,28 @@ WHERE code IS NOT NULL
   AND upper(regexp_replace(code, '^\\s+|\\s+$', '', 'g')) NOT IN (SELECT code FROM known)
 GROUP BY source_column, code
 """
+
+ATS_STREAKS_SQL = "WITH" + TEAM_GAME_RESULTS_CTES + """,
+outcomes AS (
+    SELECT t.season, t.team, g.week, t.game_id,
+           CASE WHEN t.result > t.spread_line THEN 'cover'
+                WHEN t.result < t.spread_line THEN 'fail'
+                WHEN t.result = t.spread_line THEN 'push'
+                ELSE 'unsettled' END AS outcome
+    FROM team_game_results t JOIN games g USING (game_id)
+),
+islands AS (
+    SELECT season, team, outcome,
+           row_number() OVER (PARTITION BY season, team ORDER BY week, game_id, outcome)
+           - row_number() OVER (PARTITION BY season, team, outcome ORDER BY week, game_id, outcome) AS island
+    FROM outcomes
+),
+runs AS (
+    SELECT season, team, outcome, count(*) AS run_length FROM islands GROUP BY season, team, outcome, island
+)
+SELECT season, team,
+       CAST(sum(run_length) AS BIGINT) AS games,
+       CAST(coalesce(max(CASE WHEN outcome = 'cover' THEN run_length END), 0) AS BIGINT) AS longest_cover_streak,
+       CAST(coalesce(max(CASE WHEN outcome = 'fail' THEN run_length END), 0) AS BIGINT) AS longest_fail_streak
+FROM runs GROUP BY season, team
+"""

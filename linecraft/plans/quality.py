@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from linecraft.functions.missing import is_number
 from linecraft.operators.clean import latest_deliveries
 from linecraft.operators.profile import missing_profile
-from linecraft.plans.features import matchup_features_df, rates_df
+from linecraft.operators.reshape import SIDES
+from linecraft.plans.features import RANK_COLUMNS, RATE_COLUMNS, matchup_features_df, rates_df
+from linecraft.plans.models import TEST_AFTER, TRAIN_SEASONS
 from linecraft.sources.tables import Tables
 
 # Deciles reported for play EPA.
@@ -144,3 +146,42 @@ def approx_epa_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(
         "play_type", F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias("value"))), "n"
     ).select("play_type", "q", "value", "n")
+
+
+def drift_features() -> list[str]:
+    """Matchup columns watched for drift: each side's trailing rates, then each side's ranks."""
+    return [f"{c}_{side}" for c in RATE_COLUMNS + RANK_COLUMNS for side in SIDES]
+
+
+def feature_drift_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and feature: non-missing rows, mean, sample standard deviation, minimum and maximum.
+
+    Covers the eight trailing rates and eight ranks of the matchup table, so
+    a shift between training and test seasons shows before a model is fitted.
+    ``split`` names the season's role: train, test, or other. One grouped
+    aggregation per season (partial before the shuffle), then one row per
+    feature from a map-side explode of the small per-season result.
+    """
+    m = matchup_features_df(Tables(spark, data_dir))
+    features = drift_features()
+    stats = []
+    for i, c in enumerate(features):
+        x = F.col(c)
+        stats += [
+            F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_mean{i}"), F.stddev_samp(x).alias(f"_sd{i}"),
+            F.min(x).cast("double").alias(f"_min{i}"), F.max(x).cast("double").alias(f"_max{i}"),
+        ]
+    per_season = m.groupBy("season").agg(*stats)
+    rows = F.array(*[
+        F.struct(
+            F.lit(c).alias("feature"), F.col(f"_n{i}").alias("rows"), F.col(f"_mean{i}").alias("mean"),
+            F.col(f"_sd{i}").alias("stddev"), F.col(f"_min{i}").alias("min"), F.col(f"_max{i}").alias("max"),
+        )
+        for i, c in enumerate(features)
+    ])
+    split = (
+        F.when(F.col("season").isin(list(TRAIN_SEASONS)), F.lit("train"))
+        .when(F.col("season") > TEST_AFTER, F.lit("test"))
+        .otherwise(F.lit("other"))
+    )
+    return per_season.select("season", split.alias("split"), F.inline(rows))

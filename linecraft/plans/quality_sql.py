@@ -102,3 +102,25 @@ JOIN distinct_rows d USING (game_id)
 JOIN corrected c USING (game_id)
 GROUP BY p.game_id
 """
+
+
+def _drift_features() -> list[str]:
+    measures = ["rush", "pass", "rush_def", "pass_def"]
+    cols = [f"rolling_{m}_epa_avg" for m in measures] + [f"rolling_{m}_epa_avg_rank" for m in measures]
+    return [f"{c}_{side}" for c in cols for side in ("away_team", "home_team")]
+
+
+FEATURE_DRIFT_BY_SEASON_SQL = "WITH" + MATCHUP_FEATURES_CTES + """,
+long_features AS (
+""" + "\nUNION ALL\n".join(
+    f"    SELECT season, '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM matchup_features"
+    for c in _drift_features()
+) + """
+)
+SELECT season,
+       CASE WHEN season IN (2017, 2018, 2019, 2020) THEN 'train' WHEN season > 2020 THEN 'test' ELSE 'other' END
+           AS split,
+       feature, CAST(count(x) AS BIGINT) AS rows, avg(x) AS mean, stddev_samp(x) AS stddev,
+       min(x) AS min, max(x) AS max
+FROM long_features GROUP BY season, feature
+"""

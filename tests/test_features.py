@@ -9,6 +9,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 CASES = [
     (features.team_game_efficiency, features_sql.TEAM_GAME_EFFICIENCY_SQL),
+    (features.team_season_efficiency, features_sql.TEAM_SEASON_EFFICIENCY_SQL),
     (features.trailing_game_totals, features_sql.TRAILING_GAME_TOTALS_SQL),
     (features.trailing_team_rates, features_sql.TRAILING_TEAM_RATES_SQL),
     (features.weekly_team_ranks, features_sql.WEEKLY_TEAM_RANKS_SQL),

@@ -16,6 +16,7 @@ CASES = [
     (outcomes.count_distinct_games, outcomes_sql.COUNT_DISTINCT_GAMES_SQL),
     (outcomes.count_covers, outcomes_sql.COUNT_COVERS_SQL),
     (outcomes.ats_records, outcomes_sql.ATS_RECORDS_SQL),
+    (outcomes.ats_streaks, outcomes_sql.ATS_STREAKS_SQL),
     (outcomes.season_line_summary, outcomes_sql.SEASON_LINE_SUMMARY_SQL),
     (outcomes.canonical_team_codes, outcomes_sql.CANONICAL_TEAM_CODES_SQL),
     (outcomes.team_code_usage, outcomes_sql.TEAM_CODE_USAGE_SQL),
@@ -30,6 +31,7 @@ CASES = [
     (quality.warmup_audit, quality_sql.WARMUP_AUDIT_SQL),
     (quality.schedule_play_reconciliation, quality_sql.SCHEDULE_PLAY_RECONCILIATION_SQL),
     (quality.feed_quality_by_game, quality_sql.FEED_QUALITY_BY_GAME_SQL),
+    (quality.feature_drift_by_season, quality_sql.FEATURE_DRIFT_BY_SEASON_SQL),
     (models.season_split, models_sql.SEASON_SPLIT_SQL),
     (models.assign_folds, models_sql.ASSIGN_FOLDS_SQL),
     (models.line_summary, models_sql.LINE_SUMMARY_SQL),
