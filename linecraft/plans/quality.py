@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 10_000
 # Log2 of the register count of the distinct-count sketch: about 0.8% relative
 # standard error at large counts; small counts are held exactly in the sketch's list mode.
 SKETCH_LG_K = 14
+# Columns that identify one delivery of a play; rows equal in them are copies.
+DELIVERY_KEY = ["game_id", "play_id", "ingested_at"]
 # A row delivered this long after its game's first delivery is late.
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -96,12 +98,15 @@ def schedule_play_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def feed_quality_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game in the feed: raw rows, plays, identical repeats, corrected plays and late rows.
 
-    Each stage reduces before it shuffles: whole rows are counted first, then
-    per play, then per game; the game's first delivery time is joined back
-    to the distinct rows (adaptive execution splits a skewed game).
+    The feed identifies a delivery by ``(game_id, play_id, ingested_at)``: rows
+    equal there are copies of one row, so distinct whole rows are counted on
+    that key and the wide columns (the free-text description) never enter a
+    shuffle. Each stage reduces before it shuffles: deliveries first, then
+    plays, then games; the game's first delivery time is joined back to the
+    deliveries (adaptive execution splits a skewed game).
     """
-    p = Tables(spark, data_dir).plays
-    whole = p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("copies"))
+    p = Tables(spark, data_dir).plays.select("game_id", "play_id", "ingested_at")
+    whole = p.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("copies"))
     first = p.groupBy("game_id").agg(F.min("ingested_at").alias("first_at"))
     late = F.col("ingested_at") > F.col("first_at") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")
     per_play = (
