@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +71,22 @@ def upsert_games(spark: SparkSession, games: DataFrame, aliases: DataFrame, tabl
     return spark.read.parquet(table_path).select(*GAME_COLUMNS)
 
 
+def default_games_store(spark: SparkSession, data_dir: str) -> str:
+    """The stored games table fed from ``data_dir``, below the shared checkpoint folder.
+
+    Each source folder has its own store, so schedules of different leagues
+    or test scales are never merged into one table.
+    """
+    source = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "tables", f"games-{source}")
+
+
 def games_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Load the schedule with canonical codes and merge it into the stored games table."""
+    """Load the schedule with canonical codes and merge it into the stored games table.
+
+    Without ``table_path`` the store is the one kept for ``data_dir``; rerunning
+    the same schedule leaves it unchanged.
+    """
     t = Tables(spark, data_dir)
-    table_path = table_path or work_path(spark, "tables", "games")
+    table_path = table_path or default_games_store(spark, data_dir)
     return upsert_games(spark, t.games, t.aliases, table_path)
