@@ -99,7 +99,9 @@ def split_average_rank(df: DataFrame, c: str, partition: list[str], descending:
 
     Equal values are counted once per (group, value); the ordered prefix of
     those counts gives the rows strictly ahead, and the tie group's mean
-    position is ``ahead + (ties + 1) / 2``.
+    position is ``ahead + (ties + 1) / 2``. The ranks are joined back on the
+    value, so ``df`` must be materialised: recomputing a floating-point sum may
+    change its last bits and miss the join.
     """
     counts = df.groupBy(*partition, c).agg(F.count(F.lit(1)).alias("_ties"))
     order = F.col(c).desc() if descending else F.col(c).asc()
@@ -117,6 +119,11 @@ def weekly_ranks(rates: DataFrame, partition: list[str] = RANK_PARTITION, split_
     """
     ranked = rates.where(F.col("rolling_rush_epa_avg").isNotNull())
     if split_groups:
+        # The split form joins ranks back on the rate values themselves. Rates are
+        # sums of doubles whose last bits depend on the order partial sums arrive
+        # in, so they are written once (to the shared checkpoint folder) and both
+        # sides of each join read the same values.
+        ranked = ranked.checkpoint(eager=True)
         cols = ranked.columns
         for m in MEASURE_NAMES:
             ranked = split_average_rank(ranked, f"rolling_{m}_epa_avg", partition, not m.endswith("_def"),

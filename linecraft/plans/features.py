@@ -70,12 +70,19 @@ def measure_group_splits(games: DataFrame, limit: int = SINGLE_TASK_ROWS) -> Gro
     """Bound the window group sizes from the schedule, which is small next to the feed.
 
     A team-season has at most as many team-game rows as the team has games,
-    and a season-week at most two per game.
+    and a season-week at most two per game. One scan and one aggregation
+    with two grouping sets size both kinds of group; only two numbers reach
+    the driver.
     """
     sides = games.select("season", "week", F.explode(F.array("away_team", "home_team")).alias("team"))
-    panel = sides.groupBy("season", "team").count().agg(F.max("count")).first()[0] or 0
-    weeks = sides.groupBy("season", "week").count().agg(F.max("count")).first()[0] or 0
-    return GroupSplits(panel=panel > limit, weeks=weeks > limit)
+    sizes = sides.groupingSets([["season", "team"], ["season", "week"]], "season", "team", "week").agg(
+        F.count(F.lit(1)).alias("rows"), F.grouping("team").alias("_by_week"),
+    )
+    row = sizes.agg(
+        F.max(F.when(F.col("_by_week") == 0, F.col("rows"))).alias("panel"),
+        F.max(F.when(F.col("_by_week") == 1, F.col("rows"))).alias("weeks"),
+    ).first()
+    return GroupSplits(panel=(row["panel"] or 0) > limit, weeks=(row["weeks"] or 0) > limit)
 
 
 def rates_df(tables: Tables, window: int = 4, splits: GroupSplits | None = None) -> DataFrame:

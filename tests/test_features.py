@@ -1,8 +1,10 @@
 """Feature jobs against their reference SQL, on a scale and on the odd-rows copy."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from linecraft.plans import features, features_sql
+from linecraft.sources.tables import Tables
 from tests.conftest import compare_with_sql, data_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -24,3 +26,23 @@ CASES = [
 def test_feature_job_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
     compare_with_sql(job(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_matchups_through_split_windows_match_sql(spark, folder):
+    # The range-partitioned window forms, used when a team-season or a season-week
+    # is too large for one task, must give the same table as the plain windows.
+    d = data_dir(folder)
+    split = features.matchup_features_df(Tables(spark, d), splits=features.GroupSplits(panel=True, weeks=True))
+    compare_with_sql(split, features_sql.MATCHUP_FEATURES_SQL, d)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_group_sizes_from_one_pass(spark, folder):
+    games = Tables(spark, data_dir(folder)).games
+    sides = games.select("season", "week", F.explode(F.array("away_team", "home_team")).alias("team"))
+    panel = sides.groupBy("season", "team").count().agg(F.max("count")).first()[0]
+    weeks = sides.groupBy("season", "week").count().agg(F.max("count")).first()[0]
+    for limit in (0, panel - 1, panel, weeks - 1, weeks):
+        got = features.measure_group_splits(games, limit)
+        assert (got.panel, got.weeks) == (panel > limit, weeks > limit)
