@@ -105,6 +105,40 @@ def season_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Width, in points of the home line, of the bands in ``cover_rates_by_line``.
+LINE_BAND_POINTS = 3.0
+
+
+def cover_rates_by_line(spark: SparkSession, data_dir: str, band_points: float = LINE_BAND_POINTS) -> DataFrame:
+    """Home cover rates per band of the market line, over played games with a line.
+
+    Bands are ``[line_low, line_high)`` of ``band_points`` points of the home
+    line (negative when home is the underdog). ``home_cover_rate`` counts
+    decided games only (pushes left out) and ``mean_margin_vs_line`` is the
+    mean of result minus line; a line-size band where either strays from
+    one half and zero is where the market is beatable. One grouped
+    aggregation with partial aggregation before its shuffle.
+    """
+    g = Tables(spark, data_dir).games.where(F.col("spread_line").isNotNull() & F.col("result").isNotNull())
+    r, s = F.col("result"), F.col("spread_line")
+    band = F.floor(s / F.lit(band_points))
+    out = g.groupBy(band.alias("_band")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(r > s).alias("home_covers"),
+        F.count_if(r < s).alias("away_covers"),
+        F.count_if(r == s).alias("pushes"),
+        F.avg(r - s).alias("mean_margin_vs_line"),
+    )
+    decided = F.col("home_covers") + F.col("away_covers")
+    return out.select(
+        (F.col("_band") * F.lit(band_points)).cast("double").alias("line_low"),
+        ((F.col("_band") + 1) * F.lit(band_points)).cast("double").alias("line_high"),
+        "games", "home_covers", "away_covers", "pushes",
+        F.when(decided > 0, F.col("home_covers") / decided).alias("home_cover_rate"),
+        "mean_margin_vs_line",
+    )
+
+
 def _written_codes(tables: Tables) -> DataFrame:
     """``(source_column, code)`` for every non-NULL team code in the schedule and the feed."""
     g = tables.games

@@ -121,3 +121,25 @@ SELECT season, team,
        CAST(coalesce(max(CASE WHEN outcome = 'fail' THEN run_length END), 0) AS BIGINT) AS longest_fail_streak
 FROM runs GROUP BY season, team
 """
+
+COVER_RATES_BY_LINE_SQL = """
+WITH banded AS (
+    SELECT floor(spread_line / 3.0) AS band, result, spread_line
+    FROM games WHERE spread_line IS NOT NULL AND result IS NOT NULL
+),
+counted AS (
+    SELECT band,
+           CAST(count(*) AS BIGINT) AS games,
+           CAST(count_if(result > spread_line) AS BIGINT) AS home_covers,
+           CAST(count_if(result < spread_line) AS BIGINT) AS away_covers,
+           CAST(count_if(result = spread_line) AS BIGINT) AS pushes,
+           avg(result - spread_line) AS mean_margin_vs_line
+    FROM banded GROUP BY band
+)
+SELECT CAST(band * 3.0 AS DOUBLE) AS line_low, CAST((band + 1) * 3.0 AS DOUBLE) AS line_high,
+       games, home_covers, away_covers, pushes,
+       CASE WHEN home_covers + away_covers > 0
+            THEN home_covers / (home_covers + away_covers) END AS home_cover_rate,
+       mean_margin_vs_line
+FROM counted
+"""

@@ -17,6 +17,7 @@ CASES = [
     (outcomes.count_covers, outcomes_sql.COUNT_COVERS_SQL),
     (outcomes.ats_records, outcomes_sql.ATS_RECORDS_SQL),
     (outcomes.ats_streaks, outcomes_sql.ATS_STREAKS_SQL),
+    (outcomes.cover_rates_by_line, outcomes_sql.COVER_RATES_BY_LINE_SQL),
     (outcomes.season_line_summary, outcomes_sql.SEASON_LINE_SUMMARY_SQL),
     (outcomes.canonical_team_codes, outcomes_sql.CANONICAL_TEAM_CODES_SQL),
     (outcomes.team_code_usage, outcomes_sql.TEAM_CODE_USAGE_SQL),
