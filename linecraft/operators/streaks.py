@@ -29,13 +29,14 @@ def run_lengths(df: DataFrame, group: list[str], order: list[Column], state: str
     """One row per maximal run of equal ``state`` values: the group columns, ``state`` and ``run_length``.
 
     ``state`` must not be NULL (label missing outcomes with a value of their
-    own); rows of any other state end a run. ``order`` must order
-    each group's rows totally up to identical rows. With ``split_groups`` the
-    positions come from the range-partitioned prefix, so no group is sorted in
-    a single task.
+    own); rows of any other state end a run. Rows tied in ``order`` are taken
+    in an arbitrary but single order: the place among same-state rows is
+    numbered by the place in the group, so both numberings agree. With
+    ``split_groups`` the positions come from the range-partitioned prefix, so
+    no group is sorted in a single task.
     """
     placed = _position(df, group, order, "_pos", split_groups)
-    placed = _position(placed, [*group, state], order, "_pos_in_state", split_groups)
+    placed = _position(placed, [*group, state], [F.col("_pos")], "_pos_in_state", split_groups)
     return (
         placed.withColumn("_run", F.col("_pos") - F.col("_pos_in_state"))
         .groupBy(*group, state, "_run")

@@ -81,3 +81,12 @@ def test_run_lengths_cover_every_row(spark):
     df = spark.createDataFrame(HAND_ROWS, "season int, team string, week int, game_id string, outcome string")
     runs = run_lengths(df, ["season", "team"], order(), "outcome")
     assert runs.agg(F.sum("run_length")).first()[0] == len(HAND_ROWS)
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_tied_identical_rows_stay_in_one_run(spark, split):
+    # Identical rows tie in the order; they must still count as one run.
+    rows = [(2020, "A", 1, "g1", "cover")] * 3 + [(2020, "A", 2, "g2", "cover"), (2020, "A", 3, "g3", "fail")]
+    df = spark.createDataFrame(rows, "season int, team string, week int, game_id string, outcome string")
+    got = as_dict(longest_runs(df.repartition(3), ["season", "team"], order(), "outcome", VALUES, split_groups=split))
+    assert got == {(2020, "A"): (5, 4, 1)}
