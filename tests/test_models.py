@@ -145,3 +145,28 @@ def test_planted_feature_ranks_first(spark):
     assert ranked[0].feature == FEATURE_COLUMNS[2]
     assert len(ranked) == len(FEATURE_COLUMNS)
     assert predict(model, holdout).count() == holdout.count()
+
+
+def test_cross_validation_holds_out_every_row_once(spark):
+    # Made-up rows with a planted signal; two small forests over three folds.
+    from linecraft.operators.folds import fold_of
+    from linecraft.operators.trees import concurrent_fits, cross_validate, prepare
+
+    rng = np.random.default_rng(5)
+    n = 150
+    x = rng.integers(1, 30, size=(n, len(FEATURE_COLUMNS))).astype(float)
+    y = 1.5 * x[:, 0] + rng.normal(0, 1, n)
+    rows = [(f"g{i}", float(y[i]), *map(float, x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, ["game_id", "label", *FEATURE_COLUMNS])
+    train = prepare(df.withColumn("fold", fold_of("game_id", 234, 3)), "game_id", "label", FEATURE_COLUMNS, ["fold"])
+    candidates = [Candidate("forest", min_n=2, mtry=2, size=5), Candidate("forest", min_n=10, mtry=8, size=5)]
+    out = cross_validate(train, candidates, "label", FEATURE_COLUMNS, seed=1)
+    folds = {r[0] for r in train.select("fold").distinct().collect()}
+    assert {(i, f, m) for i, f, m, _, _ in out} == {
+        (i, f, m) for i in range(2) for f in folds for m in ("mae", "mape", "rmse", "rsq")
+    }
+    for i in range(2):
+        held = {f: k for c, f, m, _, k in out if c == i and m == "rmse"}
+        assert sum(held.values()) == n
+    assert all(v is not None and math.isfinite(v) for _, _, m, v, _ in out if m in ("mae", "rmse"))
+    assert 1 <= concurrent_fits(spark, n, len(out)) <= spark.sparkContext.defaultParallelism
