@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from linecraft.llm import decontaminate, mixing, quality, secret_scan, suffix_array, superkmer, url_rules
+from linecraft.llm import (
+    decontaminate, lattice, mixing, near_copies, quality, secret_scan, suffix_array, superkmer, url_rules,
+)
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,3 +83,13 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether to keep it."""
     judged = quality.judge_quality(table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_copies.near_copies(table(spark, folder, "documents"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is under a subword model of the others."""
+    return lattice.score_texts(table(spark, folder, "documents"))
