@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from linecraft.llm import (
-    decontaminate, lattice, mixing, near_copies, quality, secret_scan, suffix_array, superkmer, url_rules,
+    decontaminate, lattice, mixing, near_copies, quality, secret_scan, suffix_array, superkmer, surrogates, url_rules,
 )
 
 #: Words are runs of anything but ASCII white space.
@@ -93,3 +93,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document's text is under a subword model of the others."""
     return lattice.score_texts(table(spark, folder, "documents"))
+
+
+def private_data_replaced(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """Documents with personal data replaced by surrogates. Set a key of your own."""
+    return surrogates.replace_entities(table(spark, folder, "documents").select("doc_id", "text"), key)

@@ -59,9 +59,18 @@ class Sets:
         """The shingles of some texts, and the place in ``texts`` that each belongs to."""
         return self.hashes[ragged(self.edge[texts], self.size[texts])], np.repeat(np.arange(len(texts)), self.size[texts])
 
+    def parity(self) -> np.ndarray:
+        """For each text, a bit sketch in which every shingle flips one bit."""
+        out = np.zeros((len(self.size), PARITY), np.uint64)
+        bit = mix(self.hashes)
+        word = ((bit >> np.uint64(6)) % np.uint64(PARITY)).astype(np.int64)
+        np.bitwise_xor.at(out.ravel(), self.text * PARITY + word, np.uint64(1) << (bit & np.uint64(63)))
+        return out
+
 
 def _classes(packs: DataFrame, n: int) -> DataFrame:
-    """Each text's id, class and set size, and on one row of each pack its common shingles."""
+    """Each text's id, class and set size. The first text of a class in its pack also has
+    the class's parity sketch, and one row of each pack the pack's common shingles."""
 
     def rows(batches):
         for batch in batches:
@@ -69,15 +78,19 @@ def _classes(packs: DataFrame, n: int) -> DataFrame:
                 sets = Sets(pack, n)
                 slots, times = np.unique(sets.hashes, return_counts=True)
                 common = np.unique(slots[times >= COMMON] >> np.uint64(44)).astype(np.int64)
+                first = np.zeros(len(pack), bool)
+                first[np.unique(sets.class_, return_index=True)[1]] = True
+                edges = np.concatenate([[0], np.cumsum(np.where(first, PARITY, 0))])
+                parity = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(sets.parity()[first].ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pack.ids, pa.array([number] * len(pack), pa.int64()), pa.array(sets.class_, pa.int64()),
-                        pa.array(sets.size, pa.int64()), pa.array([common] + [None] * (len(pack) - 1), pa.list_(pa.int64())),
+                        pa.array(sets.size, pa.int64()), parity, pa.array([common] + [None] * (len(pack) - 1), pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "pack", "class", "n_shingles", "common"],
+                    ["doc_id", "pack", "class", "n_shingles", "parity", "common"],
                 )
 
-    return packs.mapInArrow(rows, "doc_id long, pack long, class long, n_shingles long, common array<long>")
+    return packs.mapInArrow(rows, "doc_id long, pack long, class long, n_shingles long, parity array<long>, common array<long>")
 
 
 def _bands(limit: int, similarity: float) -> np.ndarray:
@@ -166,36 +179,45 @@ def _groups(asked: DataFrame) -> DataFrame:
     return groups.dropDuplicates(["name"])
 
 
-def _candidate_sets(packs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The shingles and parity sketch of each wanted class."""
-    schema = "class long, shingles array<long>, parity binary"
-    names = ["class", "shingles", "parity"]
+def _sets(packs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """The shingles of some classes; ``wanted`` has each with a pack that holds it."""
+    names = ["class", "shingles"]
+
+    def rows(batches):
+        for batch in batches:
+            for (_, pack), ask_for in zip(unpacked(batch), batch.column("classes")):
+                sets = Sets(pack, n)
+                classes, texts = np.unique(sets.class_, return_index=True)
+                texts = texts[np.isin(classes, ask_for.values.to_numpy())]
+                hashes, _ = sets.of(texts)
+                offsets = np.concatenate([[0], np.cumsum(sets.size[texts])])
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(sets.class_[texts]), lists], names)
+
+    by_pack = wanted.groupBy("pack").agg(F.collect_set("class").alias("classes"))
+    return packs.join(by_pack, "pack").mapInArrow(rows, "class long, shingles array<long>")
 
-    def one(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = [pa.table([pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64())), pa.array([], pa.binary())], names)]
-        for _, pack in unpacked(left) if right.num_rows else ():
-            sets = Sets(pack, n)
-            classes, texts = np.unique(sets.class_, return_index=True)
-            texts = texts[np.isin(classes, right.column("class").to_numpy())]
-            hashes, owner = sets.of(texts)
-            parity = np.zeros((len(texts), PARITY), np.uint64)
-            bit = mix(hashes)
-            np.bitwise_xor.at(parity, (owner, (bit >> np.uint64(6)) % np.uint64(PARITY)), np.uint64(1) << (bit & np.uint64(63)))
-            offsets = np.concatenate([[0], np.cumsum(sets.size[texts])])
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
-            out.append(pa.table([pa.array(sets.class_[texts]), lists, pa.array([p.tobytes() for p in parity], pa.binary())], names))
-        return pa.concat_tables(out)
 
-    return packs.groupBy("pack").cogroup(wanted.groupBy("pack")).applyInArrow(one, schema)
+def _close(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs whose parity sketches differ no more than similar sets can."""
+    far = (1 - similarity) / (1 + similarity) + 1e-9
+    side = lambda name: classes.select(F.col("class").alias(name), F.struct("size", "parity").alias(f"of_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    a, b = F.col("of_a"), F.col("of_b")
+    differ = F.aggregate(F.zip_with(a.parity, b.parity, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    return both.where((F.least(a.size, b.size) >= (similarity - 1e-9) * F.greatest(a.size, b.size)) & (differ <= (a.size + b.size) * far)).select("a", "b")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of classes whose sets are similar."""
+def _similar(packs: DataFrame, pairs: DataFrame, classes: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Those pairs of classes whose sets are similar, judged on the sets."""
+    pairs = stored(pairs, "pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = stored(_sets(packs, classes.select("class", "pack").join(used, "class"), n), "sets")
     side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return both.where(shared * 10000 >= F.lit(round(similarity * 10000)) * union).select("a", "b")
+    return stored(both.where(shared * F.lit(10000) >= F.lit(round(similarity * 10000)) * union).select("a", "b"), "links")
 
 
 def _across(members: DataFrame, similarity: float) -> DataFrame:
@@ -207,11 +229,10 @@ def _across(members: DataFrame, similarity: float) -> DataFrame:
             for group in batch.column("members"):
                 m = pa.RecordBatch.from_struct_array(group.values)
                 label, class_, size = (m.column(c).to_numpy(zero_copy_only=False) for c in ("label", "class", "size"))
-                parity = np.frombuffer(b"".join(m.column("parity").to_pylist()), np.uint64).reshape(-1, PARITY)
+                parity = m.column("parity").flatten().to_numpy().view(np.uint64).reshape(-1, PARITY)
                 _, part, times = np.unique(label, return_inverse=True, return_counts=True)
                 order = np.lexsort((part, -times[part]))
-                before = np.searchsorted(np.arange(len(order)), np.flatnonzero(np.append(True, np.diff(part[order]) != 0)))
-                edges = np.append(before, len(order))
+                edges = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) != 0)), len(order))
                 for a, b in zip(edges[1:-1], edges[2:]):
                     for i in order[a:b]:
                         others = order[:a]
@@ -247,22 +268,21 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFr
     groups = stored(_groups(asked), "groups")
 
     member = groups.select("name", F.explode("members").alias("class"))
-    holder = texts.groupBy("class").agg(F.min("pack").alias("pack"), F.first("n_shingles").alias("size"))
-    sets = stored(_candidate_sets(packs, holder.join(member.select("class").distinct(), "class"), n), "sets")
+    holders = texts.where(F.size("parity") > 0).select("class", "pack", F.col("n_shingles").alias("size"), "parity")
+    classes = stored(holders.join(member.select("class").distinct(), "class").dropDuplicates(["class"]), "candidates")
 
     # First compare each group's members with its first one, which connects most of them.
     first = F.element_at("members", 1)
     star = groups.select(first.alias("a"), F.explode("members").alias("b")).where("a != b").distinct()
-    links = stored(_similar(star, sets, similarity), "links")
+    links = _similar(packs, _close(star, classes, similarity), classes, n, similarity)
     labels = connected(links)
     # Then compare what a group still holds of different components.
     told = member.join(labels, member["class"] == labels["node"], "left").select("name", "class", F.coalesce("label", "class").alias("label"))
     told = stored(told, "members")
     open_ = told.groupBy("name").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("name")
-    sketches = sets.select("class", "parity", F.size("shingles").alias("size"))
-    full = told.join(open_, "name").join(sketches, "class")
+    full = told.join(open_, "name").join(classes.select("class", "size", "parity"), "class")
     pairs = _across(full.groupBy("name").agg(F.collect_list(F.struct("label", "class", "size", "parity")).alias("members")), similarity)
-    more = stored(_similar(pairs.join(star, ["a", "b"], "left_anti"), sets, similarity), "links")
+    more = _similar(packs, pairs.join(star, ["a", "b"], "left_anti"), classes, n, similarity)
     labels = connected(links.union(more))
 
     named = texts.join(labels, texts["class"] == labels["node"], "left").select(

@@ -1,6 +1,6 @@
 """Line-first cleaning with DataFrame functions alone.
 
-Each line is judged by itself: navigation, boilerplate, symbols and repeats go. What is
+Each line is judged by itself: navigation, boilerplate and symbols go. What is
 left of a document then decides on the document.
 """
 
@@ -71,8 +71,7 @@ def good_line(line: Column) -> Column:
 def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float = 0.2, most_lost: float = 0.5) -> DataFrame:
     """Clean each text line by line, and say which documents are worth keeping.
 
-    Adds to documents with a ``text``: ``cleaned``, the text without failing and repeated
-    lines; ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of
+    Adds to documents with a ``text``: ``cleaned``, the text without failing lines; ``n_words``; ``word_chars``, code points in words; ``n_symbols``, characters of
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier one;
     ``n_repeat_words``, words in 5-word windows that the text has twice or more;
     ``base_failed``, too few words or too many repeated; and ``kept``, false for those and
@@ -83,18 +82,17 @@ def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float =
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
+    all_lines = F.split(text, "\n", -1)
+    lines = F.filter(all_lines, lambda x: x.rlike(WORD))
     n_words, repeats = F.col("_words").n, F.col("_words").repeats
     docs = docs.withColumn("_words", _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeats"))))
-    docs = docs.withColumn(
-        "_lines",
-        _let(lines, lambda x: _let(F.array_distinct(x), lambda d: F.struct((F.size(x) - F.size(d)).cast("long").alias("again"), F.array_join(F.filter(d, good_line), "\n").alias("good")))),
-    )
+    again = _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+    good = F.array_join(F.filter(all_lines, lambda x: ~x.rlike(WORD) | good_line(x)), "\n")
     solid = F.length(F.regexp_replace(text, SPACE, "")).cast("long")
     failed = (n_words < least_words) | (repeats > most_repeated * n_words)
     docs = docs.withColumns({
-        "cleaned": F.col("_lines").good, "n_words": n_words, "word_chars": solid, "n_symbols": _count(text, SYMBOL),
-        "n_dup_lines": F.col("_lines").again, "n_repeat_words": repeats, "base_failed": failed,
+        "cleaned": good, "n_words": n_words, "word_chars": solid, "n_symbols": _count(text, SYMBOL),
+        "n_dup_lines": again, "n_repeat_words": repeats, "base_failed": failed,
     })
     left = F.length(F.regexp_replace("cleaned", SPACE, ""))
-    return docs.withColumn("kept", ~F.col("base_failed") & (left >= (1 - most_lost) * F.col("word_chars"))).drop("_words", "_lines")
+    return docs.withColumn("kept", ~F.col("base_failed") & (left >= (1 - most_lost) * F.col("word_chars"))).drop("_words")
