@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from linecraft.llm.arrays import FOLDED_HASH, mix, prefix, ragged, span_hash, words
 from linecraft.llm.components import connected
@@ -24,7 +24,8 @@ from linecraft.llm.exchange import answer, ask
 from linecraft.llm.repeats import framed, unframed
 from linecraft.llm.tables import Pack, bucket_of, buckets, dealt, packed, stored, unpacked
 
-#: 64-bit words of the one-bit parity sketch.
+#: Shingles for each 64-bit word of the one-bit parity sketch, whose length is a power of
+#: two: a longer sketch folds to a shorter one by XOR of its halves.
 PARITY = 16
 
 #: Slots of the table of common shingles, by the top bits of their hashes: 1 MB in all.
@@ -59,13 +60,15 @@ class Sets:
         """The shingles of some texts, and the place in ``texts`` that each belongs to."""
         return self.hashes[ragged(self.edge[texts], self.size[texts])], np.repeat(np.arange(len(texts)), self.size[texts])
 
-    def parity(self) -> np.ndarray:
-        """For each text, a bit sketch in which every shingle flips one bit."""
-        out = np.zeros((len(self.size), PARITY), np.uint64)
-        bit = mix(self.hashes)
-        word = ((bit >> np.uint64(6)) % np.uint64(PARITY)).astype(np.int64)
-        np.bitwise_xor.at(out.ravel(), self.text * PARITY + word, np.uint64(1) << (bit & np.uint64(63)))
-        return out
+    def parity(self, texts: np.ndarray) -> pa.Array:
+        """Bit sketches of some texts, in which every shingle flips one bit."""
+        words_ = 1 << np.maximum(2, np.ceil(np.log2(np.maximum(1, self.size[texts]) / PARITY)).astype(np.int64))
+        edge = np.concatenate([[0], np.cumsum(words_)])
+        hashes, owner = self.of(texts)
+        bit, out = mix(hashes), np.zeros(edge[-1], np.uint64)
+        word = (bit >> np.uint64(6)).astype(np.int64) & (words_[owner] - 1)
+        np.bitwise_xor.at(out, edge[owner] + word, np.uint64(1) << (bit & np.uint64(63)))
+        return pa.ListArray.from_arrays(pa.array(edge, pa.int32()), pa.array(out.view(np.int64)))
 
 
 def _classes(packs: DataFrame, n: int) -> DataFrame:
@@ -78,10 +81,10 @@ def _classes(packs: DataFrame, n: int) -> DataFrame:
                 sets = Sets(pack, n)
                 slots, times = np.unique(sets.hashes, return_counts=True)
                 common = np.unique(slots[times >= COMMON] >> np.uint64(44)).astype(np.int64)
-                first = np.zeros(len(pack), bool)
-                first[np.unique(sets.class_, return_index=True)[1]] = True
-                edges = np.concatenate([[0], np.cumsum(np.where(first, PARITY, 0))])
-                parity = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(sets.parity()[first].ravel().view(np.int64)))
+                first = np.unique(sets.class_, return_index=True)[1]
+                place = np.full(len(pack), -1)
+                place[first] = np.arange(len(first))
+                parity = sets.parity(first).take(pa.array(place, mask=place < 0))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pack.ids, pa.array([number] * len(pack), pa.int64()), pa.array(sets.class_, pa.int64()),
@@ -204,8 +207,14 @@ def _close(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame
     side = lambda name: classes.select(F.col("class").alias(name), F.struct("size", "parity").alias(f"of_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     a, b = F.col("of_a"), F.col("of_b")
-    differ = F.aggregate(F.zip_with(a.parity, b.parity, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    return both.where((F.least(a.size, b.size) >= (similarity - 1e-9) * F.greatest(a.size, b.size)) & (differ <= (a.size + b.size) * far)).select("a", "b")
+
+    def folded(x: Column, to: Column) -> Column:
+        n = F.size(to)
+        return F.when(F.size(x) > n, F.zip_with(F.slice(x, 1, n), F.slice(x, n + 1, n), lambda p, q: p.bitwiseXOR(q))).otherwise(x)
+
+    differ = F.aggregate(F.zip_with(folded(a.parity, b.parity), folded(b.parity, a.parity), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    alike = F.least(a.size, b.size) >= (similarity - 1e-9) * F.greatest(a.size, b.size)
+    return both.where(F.when(alike, differ <= (a.size + b.size) * far)).select("a", "b")
 
 
 def _similar(packs: DataFrame, pairs: DataFrame, classes: DataFrame, n: int, similarity: float) -> DataFrame:
@@ -220,6 +229,12 @@ def _similar(packs: DataFrame, pairs: DataFrame, classes: DataFrame, n: int, sim
     return stored(both.where(shared * F.lit(10000) >= F.lit(round(similarity * 10000)) * union).select("a", "b"), "links")
 
 
+def _fold(sketches: list[np.ndarray]) -> np.ndarray:
+    """Parity sketches folded to the length of the shortest."""
+    width = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in sketches])
+
+
 def _across(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs within a group that aren't connected yet and whose parity sketches are close."""
     far = (1 - similarity) / (1 + similarity) + 1e-9
@@ -229,7 +244,7 @@ def _across(members: DataFrame, similarity: float) -> DataFrame:
             for group in batch.column("members"):
                 m = pa.RecordBatch.from_struct_array(group.values)
                 label, class_, size = (m.column(c).to_numpy(zero_copy_only=False) for c in ("label", "class", "size"))
-                parity = m.column("parity").flatten().to_numpy().view(np.uint64).reshape(-1, PARITY)
+                parity = _fold([p.values.to_numpy().view(np.uint64) for p in m.column("parity")])
                 _, part, times = np.unique(label, return_inverse=True, return_counts=True)
                 order = np.lexsort((part, -times[part]))
                 edges = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) != 0)), len(order))
@@ -268,7 +283,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFr
     groups = stored(_groups(asked), "groups")
 
     member = groups.select("name", F.explode("members").alias("class"))
-    holders = texts.where(F.size("parity") > 0).select("class", "pack", F.col("n_shingles").alias("size"), "parity")
+    holders = texts.where("parity is not null").select("class", "pack", F.col("n_shingles").alias("size"), "parity")
     classes = stored(holders.join(member.select("class").distinct(), "class").dropDuplicates(["class"]), "candidates")
 
     # First compare each group's members with its first one, which connects most of them.
