@@ -45,7 +45,7 @@ def _item_windows(benchmark: DataFrame, n: int) -> DataFrame:
 
 
 def _hashes(windows: list[bytes]) -> np.ndarray:
-    data, offsets = flat(pa.array([w.decode("utf-8", "replace") for w in windows]))
+    data, offsets = flat(pa.array([w.decode("utf-8", "replace") for w in windows], pa.string()))
     starts, ends, firsts = words(data, offsets)
     values = span_hash(prefix(FOLDED_HASH[data]), starts, ends)
     return span_hash(prefix(values), firsts[:-1], firsts[1:])
