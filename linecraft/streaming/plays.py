@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from linecraft.functions.codes import normalize_code
 from linecraft.functions.missing import is_number
@@ -112,7 +113,7 @@ def run_play_ingest(
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     stored = read_stored(spark, path)
     if stored is None:
-        return spark.createDataFrame([], PLAYS.add("reason", "string"))
+        return spark.createDataFrame([], StructType([*PLAYS.fields, StructField("reason", StringType())]))
     return stored.select(*PLAY_COLUMNS, "reason")
 
 
