@@ -24,9 +24,10 @@ from linecraft.llm.exchange import answer, ask
 from linecraft.llm.repeats import framed, unframed
 from linecraft.llm.tables import Pack, bucket_of, buckets, dealt, packed, stored, unpacked
 
-#: Shingles for each 64-bit word of the one-bit parity sketch, whose length is a power of
-#: two: a longer sketch folds to a shorter one by XOR of its halves.
-PARITY = 16
+#: Shingles for each 64-bit word of the one-bit parity sketch, at most. Its length is a power
+#: of two: a longer sketch folds to a shorter one by XOR of its halves. A bit for each shingle
+#: tells unrelated sets apart, as half the bits differ then and similar sets differ in 2/7.
+PARITY = 64
 
 #: Slots of the table of common shingles, by the top bits of their hashes: 1 MB in all.
 SLOTS = 1 << 20
