@@ -35,6 +35,9 @@ SLOTS = 1 << 20
 #: A shingle is common in a pack if so many of its documents have it.
 COMMON = 8
 
+#: Members of a group, and shingles in all, that one block holds; larger groups are compared by pairs of blocks.
+BLOCK, BLOCK_SHINGLES = 4096, 1 << 24
+
 
 class Sets:
     """The distinct shingles of each text of a pack, end to end, with a class for each text."""
@@ -236,15 +239,28 @@ def _fold(sketches: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in sketches])
 
 
-def _across(members: DataFrame, similarity: float) -> DataFrame:
+def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of each group, once for each pair of the group's blocks that holds them."""
+    count = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
+    blocks = members.join(classes.select("class", "size"), "class").groupBy("name").agg(F.ceil(count).alias("blocks"))
+    dealt_ = members.join(blocks, "name").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    paired = dealt_.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return (
+        paired.join(classes.select("class", "size", "parity"), "class")
+        .groupBy("name", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list(F.struct("label", "class", "size", "block", "parity")).alias("members"))
+    )
+
+
+def _across(blocks: DataFrame, similarity: float) -> DataFrame:
     """Pairs within a group that aren't connected yet and whose parity sketches are close."""
     far = (1 - similarity) / (1 + similarity) + 1e-9
 
     def rows(batches):
         for batch in batches:
-            for group in batch.column("members"):
+            for group, low, high in zip(*(batch.column(c) for c in ("members", "low", "high"))):
                 m = pa.RecordBatch.from_struct_array(group.values)
-                label, class_, size = (m.column(c).to_numpy(zero_copy_only=False) for c in ("label", "class", "size"))
+                label, class_, size, block = (m.column(c).to_numpy(zero_copy_only=False) for c in ("label", "class", "size", "block"))
                 parity = _fold([p.values.to_numpy().view(np.uint64) for p in m.column("parity")])
                 _, part, times = np.unique(label, return_inverse=True, return_counts=True)
                 order = np.lexsort((part, -times[part]))
@@ -252,12 +268,14 @@ def _across(members: DataFrame, similarity: float) -> DataFrame:
                 for a, b in zip(edges[1:-1], edges[2:]):
                     for i in order[a:b]:
                         others = order[:a]
+                        if low != high:
+                            others = others[block[others] != block[i]]
                         close = np.bitwise_count(parity[others] ^ parity[i]).sum(axis=1) <= (size[others] + size[i]) * far
                         others = class_[others[close]]
                         if len(others):
                             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(others, class_[i])), pa.array(np.maximum(others, class_[i]))], ["a", "b"])
 
-    return members.mapInArrow(rows, "a long, b long").distinct()
+    return blocks.mapInArrow(rows, "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFrame:
@@ -296,8 +314,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFr
     told = member.join(labels, member["class"] == labels["node"], "left").select("name", "class", F.coalesce("label", "class").alias("label"))
     told = stored(told, "members")
     open_ = told.groupBy("name").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("name")
-    full = told.join(open_, "name").join(classes.select("class", "size", "parity"), "class")
-    pairs = _across(full.groupBy("name").agg(F.collect_list(F.struct("label", "class", "size", "parity")).alias("members")), similarity)
+    pairs = _across(_blocks(told.join(open_, "name"), classes), similarity)
     more = _similar(packs, pairs.join(star, ["a", "b"], "left_anti"), classes, n, similarity)
     labels = connected(links.union(more))
 

@@ -88,7 +88,9 @@ def test_suffix_order(length):
     assert [a == b for a, b in zip(strings, strings[1:])] == (label[1:] == label[:-1]).tolist()
 
 
-def test_near_copies(docs):
+@pytest.mark.parametrize("block", [near_copies.BLOCK, 3])
+def test_near_copies(docs, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     rows, sets = texts(), []
     for _, t in rows:
         w = [x.lower() for x in WORD.findall(t or "")]
