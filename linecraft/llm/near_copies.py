@@ -275,7 +275,7 @@ def _across(blocks: DataFrame, similarity: float) -> DataFrame:
                         if len(others):
                             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(others, class_[i])), pa.array(np.maximum(others, class_[i]))], ["a", "b"])
 
-    return blocks.mapInArrow(rows, "a long, b long").distinct()
+    return blocks.mapInArrow(rows, "a long, b long")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFrame:
@@ -299,15 +299,16 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFr
     common = np.zeros(SLOTS, np.int32)
     common[[r["slot"] for r in slots]] = [r["count"] for r in slots]
     asked = ask(packs, partial(_meet, n=n, parts=parts, similarity=similarity, common=spark.sparkContext.broadcast(common)))
-    groups = stored(_groups(asked), "groups")
+    groups = _groups(asked)
 
-    member = groups.select("name", F.explode("members").alias("class"))
+    # Groups that share their first member mostly share the others too, so they become one.
+    member = groups.select(F.element_at("members", 1).alias("name"), F.explode("members").alias("class")).distinct()
+    member = stored(member, "groups")
     holders = texts.where("parity is not null").select("class", "pack", F.col("n_shingles").alias("size"), "parity")
     classes = stored(holders.join(member.select("class").distinct(), "class").dropDuplicates(["class"]), "candidates")
 
     # First compare each group's members with its first one, which connects most of them.
-    first = F.element_at("members", 1)
-    star = groups.select(first.alias("a"), F.explode("members").alias("b")).where("a != b").distinct()
+    star = member.where("name != class").select(F.col("name").alias("a"), F.col("class").alias("b"))
     links = _similar(packs, _close(star, classes, similarity), classes, n, similarity)
     labels = connected(links)
     # Then compare what a group still holds of different components.
@@ -315,7 +316,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFr
     told = stored(told, "members")
     open_ = told.groupBy("name").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("name")
     pairs = _across(_blocks(told.join(open_, "name"), classes), similarity)
-    more = _similar(packs, pairs.join(star, ["a", "b"], "left_anti"), classes, n, similarity)
+    more = _similar(packs, pairs.distinct().join(star, ["a", "b"], "left_anti"), classes, n, similarity)
     labels = connected(links.union(more))
 
     named = texts.join(labels, texts["class"] == labels["node"], "left").select(
