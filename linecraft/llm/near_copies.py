@@ -228,7 +228,8 @@ def _similar(packs: DataFrame, pairs: DataFrame, classes: DataFrame, n: int, sim
     sets = stored(_sets(packs, classes.select("class", "pack").join(used, "class"), n), "sets")
     side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
+    # As long integers, since the products of large sets exceed 32 bits.
+    shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     union = F.size("of_a") + F.size("of_b") - shared
     return stored(both.where(shared * F.lit(10000) >= F.lit(round(similarity * 10000)) * union).select("a", "b"), "links")
 

@@ -105,6 +105,13 @@ def test_near_copies(docs, monkeypatch, block):
     assert ordered(near_copies.near_copies(docs).collect()) == ordered(expected)
 
 
+def test_very_long_near_copies(spark):
+    words = [f"w{i}" for i in range(320_000)]
+    rows = [(1, " ".join(words)), (2, " ".join(["changed", *words[1:]])), (3, " ".join(words[:200_000]))]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert ordered(found) == [(1, 319_996, 1), (2, 319_996, 1), (3, 199_996, 3)]
+
+
 def test_contamination_in_one_block_and_in_several(spark, docs, monkeypatch):
     passage = WORD.findall(texts()[31][1])[22:52]
     items = spark.createDataFrame([(1, " ".join(passage)), (2, "TWO, words!"), (3, None), (None, "")], "item_id int, text string")
