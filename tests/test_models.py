@@ -120,6 +120,26 @@ def _rmse(pred, truth):
     return math.sqrt(np.mean((pred - truth) ** 2))
 
 
+def test_searches_and_refits_fit_full_ensembles(spark, monkeypatch):
+    sizes = {"forest": set(), "boosting": set()}
+
+    def measured(train, candidates, *args, **kwargs):
+        for c in candidates:
+            sizes[c.kind].add(c.size)
+        return [(i, 1, "rmse", float(i), 1) for i in range(len(candidates))]
+
+    def fitted(spark, folder, c):
+        sizes[c.kind].add(c.size)
+        return spark.createDataFrame([("game", 0.0)], "game_id string, pred double")
+
+    monkeypatch.setattr(tuning, "_RESULTS", {})
+    monkeypatch.setattr(tuning, "cross_validate", measured)
+    monkeypatch.setattr(tuning, "_fit_and_score", fitted)
+    assert tuning.refit_best(spark, data_dir("sf0.01")).count() == 2
+    assert tuning.search_space_filling(spark, data_dir("sf0.01")).count() == 20
+    assert sizes == {"forest": {1000}, "boosting": {1000}}
+
+
 @pytest.mark.parametrize("job", [tuning.forest_fit, tuning.boosted_fit])
 def test_trees_beat_the_mean(spark, job):
     d = data_dir("sf0.01")
