@@ -25,8 +25,12 @@ PATTERNS = {
 }
 NOVEL = "novel"
 
-#: A string that may be a secret, soon after a word that suggests one.
-_SENSITIVE = re.compile(r"(?:key|secret|token|auth|bearer|credential|private|passw|pwd)[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.I | re.A)
+#: A string that may be a secret, and what the text before it ends in if it is in a
+#: sensitive context: a word that suggests one, at most ``REACH`` characters before.
+_CANDIDATE = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+REACH = 40
+_SENSITIVE = re.compile(rf"(?:key|secret|token|auth|bearer|credential|private|passw|pwd)[^\n]{{0,{REACH}}}\Z", re.I | re.A)
+_LONGEST_WORD = len("credential")
 
 #: Usual parts of identifiers, which a long but harmless name is made of.
 IDENTIFIERS = b"""access account address admin application argument array async authorization
@@ -70,11 +74,11 @@ def spans(text: str, novelty: Novelty, least: float) -> list[tuple[str, int, int
     for rank, (kind, (pattern, shortest)) in enumerate(PATTERNS.items()):
         found += [(m.start(), rank, kind, m.end(), m.start(1)) for m in pattern.finditer(text) if m.end(1) - m.start(1) >= shortest]
     taken = [(f[0], f[3]) for f in found]
-    for m in _SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if any(a < end and start < b for a, b in taken):
+    for m in _CANDIDATE.finditer(text):
+        start, end = m.span()
+        if not _SENSITIVE.search(text[max(0, start - REACH - _LONGEST_WORD) : start]) or any(a < end and start < b for a, b in taken):
             continue
-        if novelty(text[max(0, start - 256) : start] + text[end : end + 256], m[1]) >= least:
+        if novelty(text[max(0, start - 256) : start] + text[end : end + 256], m[0]) >= least:
             found.append((start, len(PATTERNS), NOVEL, end, start))
     return [(kind, start, end, value) for start, _, kind, end, value in sorted(found)]
 

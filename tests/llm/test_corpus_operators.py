@@ -174,6 +174,14 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0].masked == "password = [secret]; name = x" and masked[4].masked is None
 
 
+def test_every_string_in_a_sensitive_context_is_measured():
+    # Made-up credentials, invented for this test.
+    first, second, third = "xK9vQ2mPz7RtLw4NbHc8", "Jd5WqYt3ZsGf6BnVe1Ua", "Mh2XkRp8CvLo9TgSi4Ey"
+    text = f"secret authorization_header_name {first}\n{first[::-1]}\nbearer {second} {third}"
+    found = secret_scan.spans(text, secret_scan.Novelty(), 0.6)
+    assert [text[start:end] for _, start, end, _ in found] == [first, second, third]
+
+
 def test_quality_counts_and_verdicts(spark):
     good = "It was a fine day in the old town by the sea.\nPeople walked along the shore and talked."
     rows = [good, "a | b | c | d | e | f\n" * 3 + "g h", "one two three four five " * 6, None, ""]
