@@ -32,6 +32,9 @@ REACH = 40
 _SENSITIVE = re.compile(rf"(?:key|secret|token|auth|bearer|credential|private|passw|pwd)[^\n]{{0,{REACH}}}\Z", re.I | re.A)
 _LONGEST_WORD = len("credential")
 
+#: Characters on each side of a string that its novelty is measured against.
+AROUND = 256
+
 #: Usual parts of identifiers, which a long but harmless name is made of.
 IDENTIFIERS = b"""access account address admin application argument array async authorization
 base64 bearer buffer callback certificate client color config connection content context
@@ -68,6 +71,17 @@ class Novelty:
         return (len(self._press.compress(base + b"\n" + value)) - len(self._press.compress(base + b"\n"))) / len(value)
 
 
+def _around(text: str, start: int, end: int) -> str:
+    """The text on both sides of a string, with other occurrences of the string blanked.
+
+    A secret that is repeated nearby is no less a secret.
+    """
+    value, reach = text[start:end], AROUND + end - start
+    blank = " " * len(value)
+    before = text[max(0, start - reach) : start].replace(value, blank)
+    return before[-AROUND:] + text[end : end + reach].replace(value, blank)[:AROUND]
+
+
 def spans(text: str, novelty: Novelty, least: float) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, start of the value) of each secret, by start and kind."""
     found = []
@@ -78,7 +92,7 @@ def spans(text: str, novelty: Novelty, least: float) -> list[tuple[str, int, int
         start, end = m.span()
         if not _SENSITIVE.search(text[max(0, start - REACH - _LONGEST_WORD) : start]) or any(a < end and start < b for a, b in taken):
             continue
-        if novelty(text[max(0, start - 256) : start] + text[end : end + 256], m[0]) >= least:
+        if novelty(_around(text, start, end), m[0]) >= least:
             found.append((start, len(PATTERNS), NOVEL, end, start))
     return [(kind, start, end, value) for start, _, kind, end, value in sorted(found)]
 

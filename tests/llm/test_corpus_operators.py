@@ -182,6 +182,14 @@ def test_every_string_in_a_sensitive_context_is_measured():
     assert [text[start:end] for _, start, end, _ in found] == [first, second, third]
 
 
+def test_repeated_secrets_are_found_each_time():
+    # A made-up credential, invented for this test.
+    value = "xK9vQ2mPz7RtLw4NbHc8Jd5WqYt3ZsGf6BnVe1Ua"
+    text = f"GET /status Authorization: Bearer {value}\n" * 12
+    found = secret_scan.spans(text, secret_scan.Novelty(), 0.6)
+    assert [text[start:end] for _, start, end, _ in found] == [value] * 12
+
+
 def test_quality_counts_and_verdicts(spark):
     good = "It was a fine day in the old town by the sea.\nPeople walked along the shore and talked."
     rows = [good, "a | b | c | d | e | f\n" * 3 + "g h", "one two three four five " * 6, None, ""]
