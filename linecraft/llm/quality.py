@@ -20,6 +20,9 @@ BOILERPLATE = (
     r"(?i)all rights reserved|terms of (use|service)|privacy policy|cookies?\b.{0,40}\b(accept|policy|settings)"
     r"|enable javascript|lorem ipsum|click here|subscribe to our|skip to (main )?content"
 )
+#: A line is boilerplate if it has one of these phrases for every so many words. A long
+#: paragraph may mention one.
+BOILERPLATE_WORDS = 20
 #: More symbols than this for each word make a line noise.
 MOST_SYMBOLS = 0.5
 #: A line needs a sentence end if it has so many words; one of headings doesn't.
@@ -65,7 +68,8 @@ def good_line(line: Column) -> Column:
     navigation = (entries >= ENTRIES) & (words - entries < ENTRY_WORDS * entries)
     endless = (words >= PUNCTUATED_WORDS) & ~line.rlike(PUNCTUATION)
     noisy = _count(line, SYMBOL) > F.greatest(F.lit(3), MOST_SYMBOLS * words)
-    return (letters * 2 >= solid) & (solid > 0) & ~navigation & ~noisy & ~endless & ~line.rlike(BOILERPLATE)
+    boilerplate = line.rlike(BOILERPLATE) & (_count(line, BOILERPLATE) * BOILERPLATE_WORDS >= words)
+    return (letters * 2 >= solid) & (solid > 0) & ~navigation & ~noisy & ~endless & ~boilerplate
 
 
 def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float = 0.2, most_lost: float = 0.5) -> DataFrame:

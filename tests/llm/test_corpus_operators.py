@@ -198,6 +198,17 @@ def test_quality_counts_and_verdicts(spark):
     assert found[0].cleaned == good and found[1].n_dup_lines == 2 and found[2].n_repeat_words == 30
 
 
+def test_long_line_may_mention_boilerplate(spark):
+    article = (
+        "The town council met on Monday to discuss how shops handle the data of their customers. One member had read "
+        "the privacy policy of a large chain and found that it ran to forty pages. Others wondered who would ever do so."
+    )
+    footer = "All rights reserved. Terms of use and privacy policy."
+    rows = spark.createDataFrame([(1, article), (2, f"{article}\n{footer}"), (3, footer * 9)], "n int, text string")
+    found = quality.judge_quality(rows, most_repeated=1.0).orderBy("n").collect()
+    assert [r.cleaned for r in found] == [article, article, ""] and [r.kept for r in found] == [True, True, False]
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Made-up personal data, invented for this test.
     rows = [("Mail ann.lee@mail.example.com from 10.0.0.7.",), ("ann.lee@mail.example.com, +1 (212) 555-0100",), (None,), ("none",)]
