@@ -3,7 +3,8 @@
 Each detected entity is enciphered within its own format: digits become digits, and letters
 become letters of the same alphabet and case, vowels vowels. The cipher is a Feistel
 network, a bijection, so two entities never share a surrogate, and one entity has the same
-surrogate in every document under the same key.
+surrogate in every document under the same key. Numbers are enciphered without their
+separators and names word by word, so other spellings of an entity stay the same entity.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ ENTITIES = {
 }
 ANY = "|".join(ENTITIES.values())
 
+#: A country's dialling code; none begins another.
+CODE = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+TITLES = r"^(?:(?:Mrs?|Ms|Miss|Mme|Herr|Frau|Señora?|Sra?)\.? )*"
+
 #: Letters and digits that may stand for each other.
 ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àâäáèéêëìîïíòôöóùûüú", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 
@@ -45,7 +50,7 @@ def _shifted(part: Column, digest: Column) -> Column:
             out = F.when(at > 0, F.substring(F.lit(letters), (at - 1 + by) % len(letters) + 1, F.lit(1))).otherwise(out)
         return out
 
-    return _let(digest, lambda d: F.array_join(F.transform(F.split(part, ""), lambda c, i: move(d, c, i)), ""))
+    return _let(digest, lambda d: F.array_join(F.transform(F.filter(F.split(part, ""), lambda c: c != ""), lambda c, i: move(d, c, i)), ""))
 
 
 def encipher(text: Column, key: str) -> Column:
@@ -80,18 +85,68 @@ def _address(ip: Column, key: str) -> Column:
     return _let(state, lambda s: F.concat_ws(".", high(s.a), low(s.a), high(s.b), low(s.b)))
 
 
+def _digits(digits: Column, key: str) -> Column:
+    """As many other digits; the first one isn't 0, and its surrogate neither."""
+    high = F.ceil(F.length(digits) / 2).cast("int")
+    low = F.length(digits) - high
+    whole = lambda text: F.concat(F.lit("0"), text).cast("long")
+    power = lambda n: F.pow(F.lit(10.0), F.greatest(n, F.lit(0))).cast("long")
+    a, b = F.substring(digits, F.lit(1), high), F.substring(digits, high + 1, low)
+    state = F.struct(whole(a).alias("a"), whole(b).alias("b"), power(high - 1).alias("least"), power(low).alias("size"))
+
+    def turn(n: int) -> Callable[[Column], Column]:
+        digest = lambda x: F.sha2(F.concat_ws(":", F.lit(key), F.lit(n), x), 256)
+        by = lambda x: F.conv(F.substring(digest(x), 1, 15), 16, 10).cast("long")
+        first = lambda s: s.least + (s.a - s.least + by(s.b)) % (s.least * 9)
+        second = lambda s: (s.b + by(s.a)) % s.size
+        return lambda s: F.struct(
+            (s.a if n % 2 else first(s)).alias("a"), (second(s) if n % 2 else s.b).alias("b"), s.least.alias("least"), s.size.alias("size")
+        )
+
+    for n in range(ROUNDS):
+        state = _let(state, turn(n))
+    return _let(state, lambda s: F.concat(s.a.cast("string"), F.lpad(s.b.cast("string"), low, F.lit("0"))))
+
+
+def _number(entity: Column, key: str, head: str) -> Column:
+    """The number with all digits behind ``head`` enciphered, in its own format."""
+
+    def filled(digits: Column) -> Column:
+        state = F.struct(F.lit("").alias("done"), F.lit(1).alias("at"))
+        step = lambda s, c: F.struct(
+            F.concat(s.done, F.when(c.between("0", "9"), F.substring(digits, s.at, F.lit(1))).otherwise(c)).alias("done"),
+            F.when(c.between("0", "9"), s.at + 1).otherwise(s.at).alias("at"),
+        )
+        return F.aggregate(F.split(entity, ""), state, step, lambda s: s.done)
+
+    def replaced(plain: Column) -> Column:
+        kept = F.regexp_extract(plain, head, 0)
+        rest = _let(F.substring(plain, F.length(kept) + 1, F.length(plain)), lambda d: _digits(d, key))
+        return _let(F.concat(F.regexp_replace(kept, r"\+", ""), rest), filled)
+
+    return _let(F.regexp_replace(entity, "[^0-9+]", ""), replaced)
+
+
+def _name(entity: Column, key: str) -> Column:
+    """The name with each capitalised word enciphered but for its last letter."""
+    title = F.regexp_extract(entity, TITLES, 0)
+    words = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), r"(?<=[^\p{L}\p{M}])|(?=[^\p{L}\p{M}])", -1)
+    other = lambda w: F.concat(encipher(F.substring(w, F.lit(1), F.length(w) - 1), key), F.substring(w, F.length(w), F.lit(1)))
+    return F.concat(title, F.array_join(F.transform(words, lambda w: F.when(w.rlike(r"^\p{Lu}[\p{L}\p{M}]"), other(w)).otherwise(w)), ""))
+
+
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one entity. What tells its type, country or gender stays: an
-    address's top-level domain, a dialling code, a title and a name's last letter."""
+    address's top-level domain, a dialling code, leading zeros, a title, initials and the
+    last letter of a name's words."""
     is_ = lambda kind: entity.rlike(f"^(?:{ENTITIES[kind]})$")
-    keep = lambda head, tail: F.concat(
-        F.regexp_extract(entity, f"^{head}", 0), encipher(F.regexp_extract(entity, f"^{head}(.*){tail}$", 1), key), F.regexp_extract(entity, f"{tail}$", 0)
-    )
+    top = r"\.[^.]*$"
     return (
-        F.when(is_("email"), keep("", r"\.[^.]*"))
+        F.when(is_("email"), F.concat(encipher(F.regexp_replace(entity, top, ""), key), F.regexp_extract(entity, top, 0)))
         .when(is_("ip"), _address(entity, key))
-        .when(entity.rlike(r"^\p{L}"), keep(r"\p{L}+\.? ", r"\p{L}"))
-        .otherwise(keep(r"(?:\+[0-9]{1,3}(?![0-9]))?", ""))
+        .when(entity.rlike(r"^\p{L}"), _name(entity, key))
+        .when(is_("phone"), _number(entity, key, rf"^(?:(?:\+|00){CODE})?0*"))
+        .otherwise(_number(entity, key, "^0*"))
     )
 
 

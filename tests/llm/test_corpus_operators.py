@@ -220,6 +220,17 @@ def test_surrogates_keep_format_and_identity(spark):
     assert surrogates.collisions(entities, "key").count() == 0
 
 
+def test_spellings_of_an_entity_share_a_surrogate(spark):
+    # Made-up personal data, invented for this test.
+    rows = ["(212) 555-0100", "212-555-0100", "+1 212 555 0100", "Mr. John Smith", "Mr. Smith", "Mr. Li"]
+    frame = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "n int, entity string")
+    found = [r[0] for r in frame.orderBy("n").select(surrogates.surrogate(F.col("entity"), "key")).collect()]
+    plain = [re.sub("[^0-9]", "", x)[-10:] for x in found[:3]]
+    assert plain[0] == plain[1] == plain[2] != "2125550100" and found[2].startswith("+1 ")
+    assert found[3].split()[-1] == found[4].split()[-1] != "Smith"
+    assert [re.sub(r"\w", "x", x) for x in found] == [re.sub(r"\w", "x", x) for x in rows]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, item_id long")
     for operator in (superkmer.remove_repeated_passages, suffix_array.remove_earlier_strings, near_copies.near_copies, lattice.score_texts):
