@@ -15,20 +15,40 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
+#: A country's dialling code; none begins another.
+CODE = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+_GAP = r"(?:\) ?|[ \x{A0}\x{202F}./-]?\(?)"
+#: Phone numbers with a dialling code, by how many digits follow it.
+_ABROAD = (
+    rf"(?:\+|00 ?)(?:(?:1|7|44)(?: ?\(0\))?(?:{_GAP}[0-9]){{10}}|3[34](?: ?\(0\))?(?:{_GAP}[0-9]){{9}}"
+    rf"|(?!1|7|44|3[34]){CODE}(?: ?\(0\))?(?:{_GAP}[0-9]){{7,12}})"
+)
+#: Those without: North American, with a leading zero as in most of Europe, and Spanish.
+_AT_HOME = (
+    r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|[2-9][0-9]{9}"
+    r"|0[1-9](?<gap>[ \x{A0}\x{202F}.-]?)[0-9]{2}(?:\k<gap>[0-9]{2}){3}|0[1-9][0-9]{8,10}"
+    r"|\(?0[1-9][0-9]{1,3}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}"
+    r"|[679][0-9]{2}(?: [0-9]{2}){3}|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2}|[679][0-9]{2}(?: (?!000)[0-9]{3}){2}|[679][0-9]{8}"
+)
+
+_TITLE = (
+    r"(?:Mrs?|Ms|Miss|Mx|Dra?|Prof|Professor|Sir|Dame|Rev|M(?=\.)|Mme|Mlle|Monsieur|Madame|Mademoiselle|Docteur|Doctora?|Doktor"
+    r"|Herrn?|Frau|Señor(?:a|ita)?|Sr(?:a|ta)?|Don|Doña)\.? "
+)
+TITLES = f"^(?:{_TITLE})*"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
+_PARTICLES = "(?:(?:de|del|la|las|los|der|den|di|da|van|von|zu) )*"
+
 #: What counts as personal data, by kind; the first that fits decides.
 ENTITIES = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "phone": rf"(?<![0-9A-Za-z$€£])(?<![0-9][.,])(?:{_ABROAD}|{_AT_HOME})(?![0-9])",
     "number": r"(?<![0-9])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9](?:[ -]?[0-9]){12,18})(?![0-9])",
-    "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Mme|Herr|Frau|Señora?|Sra?)\.? \p{Lu}\p{L}++(?: \p{Lu}\p{L}++)?",
+    "name": rf"(?<!\p{{L}})(?:{_TITLE})+{_PARTICLES}(?:\p{{Lu}}\. ?)*{_NAME}(?: (?:\p{{Lu}}\. )*(?:v[ao]n (?:de[rn]? )?)?{_NAME}){{0,2}}",
 }
 ANY = "|".join(ENTITIES.values())
 
-#: A country's dialling code; none begins another.
-CODE = "(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
-TITLES = r"^(?:(?:Mrs?|Ms|Miss|Mme|Herr|Frau|Señora?|Sra?)\.? )*"
-
 #: Letters and digits that may stand for each other.
 ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àâäáèéêëìîïíòôöóùûüú", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 
@@ -150,23 +170,34 @@ def surrogate(entity: Column, key: str) -> Column:
     )
 
 
+def _pattern(text: Column) -> Column:
+    """What to replace in a text: all entities, and the words of its names wherever they stand."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(ENTITIES["name"]), F.lit(0)), lambda n: F.regexp_replace(n, TITLES, ""))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(names, " "), F.lit(r"\p{Lu}[\p{L}\p{M}]+"), F.lit(0)))
+    start, end = ANY + r"|(?<![\p{L}\p{M}])(?=\p{Lu})(?iu:", r")(?![\p{L}\p{M}])"
+    mention = lambda w: F.concat(F.lit(start), F.array_join(w, "|"), F.lit(end))
+    return _let(words, lambda w: F.when(F.size(w) > 0, mention(w)).otherwise(F.lit(ANY)))
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` by surrogates, and count it in ``n_entities``.
 
-    Finds e-mail and IP addresses, phone numbers, card and identity numbers, and names
-    after a title. The ``key`` is a secret: whoever has it can undo the replacement. Other
+    Finds e-mail and IP addresses, phone numbers, card and identity numbers, names after a
+    title, and every other mention of a word of such a name in the same text. The ``key`` is a secret: whoever has it can undo the replacement. Other
     columns stay; one named ``n_entities`` is replaced. A null text stays null, with no
     entities. Each row is treated alone, so repeated rows stay equal.
     """
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    between = F.split("text", ANY, -1)
+
+    def known(pattern: Column) -> Column:
+        found = F.regexp_extract_all("text", pattern, F.lit(0))
+        return _let(F.struct(found.alias("found"), F.split("text", pattern, -1).alias("gaps")), joined)
 
     def joined(x: Column) -> Column:
         parts = F.transform(x.found, lambda e, i: F.concat(surrogate(e, key), F.get(x.gaps, i + 1)))
         return F.struct(F.concat(F.get(x.gaps, F.lit(0)), F.array_join(parts, "")).alias("text"), F.size(x.found).cast("long").alias("n"))
 
     clean = F.struct(F.col("text"), F.lit(0).cast("long").alias("n"))
-    new = F.when(F.col("text").rlike(ANY), _let(F.struct(found.alias("found"), between.alias("gaps")), joined)).otherwise(clean)
+    new = F.when(F.col("text").rlike(ANY), _let(_pattern(F.col("text")), known)).otherwise(clean)
     return docs.withColumn("_new", new).withColumns({"text": F.col("_new").text, "n_entities": F.col("_new").n}).drop("_new")
 
 

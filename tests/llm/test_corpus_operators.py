@@ -231,6 +231,25 @@ def test_spellings_of_an_entity_share_a_surrogate(spark):
     assert [re.sub(r"\w", "x", x) for x in found] == [re.sub(r"\w", "x", x) for x in rows]
 
 
+def test_usual_forms_of_personal_data_are_replaced(spark):
+    # Made-up personal data, invented for this test.
+    phones = [
+        "+44 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "5551234567", "01 23 45 67 89", "020 7946 0958",
+        "+49 30 12345678", "0171 1234567", "612 34 56 78", "+34 612 345 678",
+    ]
+    names = "Dr. Jane Smith met Prof. Dr. García. Smith left; SMITH and Jane's smithy stayed. Frau von Berg too."
+    plain = "On 01.02.2020 12:30, 1 500 000 people paid $5000000000 or 3.1415926535 in 2019-2020."
+    rows = spark.createDataFrame([(i, f"Call {t}, please.") for i, t in enumerate(phones)] + [(50, names), (51, plain)], "n int, text string")
+    found = {r.n: r for r in surrogates.replace_entities(rows, "key").collect()}
+    for i, phone in enumerate(phones):
+        assert found[i].n_entities == 1 and phone not in found[i].text, phone
+        assert re.sub("[0-9]", "0", found[i].text) == re.sub("[0-9]", "0", f"Call {phone}, please.")
+    first, later = re.fullmatch(r"Dr\. \w+ (\w+) met Prof\. Dr\. \w+\. (\w+) left; .* and \w+'s smithy stayed\. Frau von \w+ too\.", found[50].text).groups()
+    assert first == later != "Smith" and first.upper() in found[50].text and found[50].n_entities == 6
+    assert not re.search("Smith|SMITH|Jane|García|Berg", found[50].text)
+    assert found[51].text == plain
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, item_id long")
     for operator in (superkmer.remove_repeated_passages, suffix_array.remove_earlier_strings, near_copies.near_copies, lattice.score_texts):
