@@ -21,8 +21,8 @@ from linecraft.llm.exchange import Known, answer, ask, conclude
 from linecraft.llm.repeats import framed, unframed
 from linecraft.llm.tables import Pack, bucket_of, buckets, dealt, packed, stored
 
-#: Longest piece, in bytes, and rounds of fitting.
-LONGEST, ROUNDS = 12, 2
+#: Rounds of fitting.
+ROUNDS = 2
 
 Pieces = tuple[np.ndarray, np.ndarray, np.ndarray]  # sorted hashes, lengths, log probabilities
 
@@ -38,7 +38,7 @@ def read_pieces(path: str) -> Pieces:
     weight = {bytes([b]): 1e-6 for b in range(256)}
     for i in range(model.get_piece_size()):
         text = model.id_to_piece(i).replace("▁", " ").encode()
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)) and b" " not in text[1:] and len(text) <= LONGEST:
+        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)) and b" " not in text[1:]:
             weight[text] = weight.get(text, 0) + 1 / (10 - model.get_score(i))
     texts = list(weight)
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
@@ -71,7 +71,7 @@ class Lattice:
         order = np.lexsort((length, self.depth))
         shift = word[start[order]]
         self.start, self.end, self.piece = start[order] + shift, end[order] + shift, piece[order]
-        step = self.depth[order] * (LONGEST + 1) + length[order]
+        step = self.depth[order] * (int(lengths.max()) + 1) + length[order]
         self.steps = np.append(np.flatnonzero(np.append(True, step[1:] != step[:-1])), len(step)) if len(step) else np.zeros(1, int)
         self.first, self.last = offsets[:-1] + np.arange(len(offsets) - 1), offsets[1:] + np.arange(len(offsets) - 1)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -144,6 +145,11 @@ def test_lattice_sums_over_all_cuts():
     assert math.isclose(np.exp(cuts.forward()[cuts.last[0]]), 0.2 * 0.3 + 0.15 * 0.1 + 0.15 * 0.25 * 0.3)
 
 
+def test_long_pieces_are_kept():
+    _, lengths, _ = lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert lengths.max() >= len(" international")
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, f"s{i % 3}" if i % 7 else None, i % 40) for i in range(900)] + [(None, "s1", None)]
     sized = spark.createDataFrame(rows, "doc_id int, source string, size int")
