@@ -21,13 +21,13 @@ URL_RULES = [
 ]
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def contamination(spark: SparkSession, folder: str) -> DataFrame:
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in benchmark passages of 13 words."""
-    docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
     found = decontaminate.mark_contamination(docs.select("doc_id", "text"), items, columns=["doc_id"])
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
@@ -35,10 +35,10 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the most specific rule for its address."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+    return url_rules.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
 def source_weights(docs: DataFrame) -> DataFrame:
@@ -47,30 +47,30 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", F.when(place == 1, 5.0).when(place == 2, 2.0).otherwise(1.0))
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes from each document."""
-    docs = table(spark, folder, "documents")
+    docs = table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     return mixing.schedule(sized, source_weights(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
-def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the words of any 35-word window that repeats in the corpus."""
-    cleaned = superkmer.remove_repeated_passages(table(spark, folder, "documents"))
+    cleaned = superkmer.remove_repeated_passages(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+def first_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier document has."""
-    cleaned = suffix_array.remove_earlier_strings(table(spark, folder, "documents"))
+    cleaned = suffix_array.remove_earlier_strings(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def secrets(spark: SparkSession, folder: str) -> DataFrame:
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, keys and tokens in each document, as spans."""
-    found = secret_scan.find_secrets(table(spark, folder, "documents").select("doc_id", "text"), columns=["doc_id"])
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"), columns=["doc_id"])
     count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s.kind != secret_scan.NOVEL)
     return found.select(
@@ -79,22 +79,22 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether to keep it."""
-    judged = quality.judge_quality(table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality.judge_quality(table(spark, data_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
-def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
-    return near_copies.near_copies(table(spark, folder, "documents"))
+    return near_copies.near_copies(table(spark, data_dir, "documents"))
 
 
-def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's text is under a subword model of the others."""
-    return lattice.score_texts(table(spark, folder, "documents"))
+    return lattice.score_texts(table(spark, data_dir, "documents"))
 
 
-def private_data_replaced(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def private_data_replaced(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
     """Documents with personal data replaced by surrogates. Set a key of your own."""
-    return surrogates.replace_entities(table(spark, folder, "documents").select("doc_id", "text"), key)
+    return surrogates.replace_entities(table(spark, data_dir, "documents").select("doc_id", "text"), key)
