@@ -10,13 +10,13 @@ from linecraft.llm.tables import stored
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop failing lines, and documents that are too short, repetitive or mostly such lines."""
     judged = quality.judge_quality(docs).where("kept").withColumn("text", F.col("cleaned"))
     return judged.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies.
 
     Of rows that repeat an id and a text one stays. Documents without an id can't be told apart and stay.
@@ -27,20 +27,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return named.union(docs.where("doc_id is null")).select(COLUMNS)
 
 
-def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = decontaminate.mark_contamination(docs, jobs.table(spark, folder, "benchmark"))
+    found = decontaminate.mark_contamination(docs, jobs.table(spark, data_dir, "benchmark"))
     return found.where("not contaminated").select(COLUMNS)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask passwords, keys and tokens within the texts."""
     found = secret_scan.find_secrets(docs)
     text = secret_scan.masked(F.col("text"), F.col("secrets"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, in training order; a document may come twice."""
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(jobs.WORD)), F.lit(0)))
     return mixing.mix(sized, jobs.source_weights(docs))
@@ -55,9 +55,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each stage's result is stored."""
-    docs = jobs.table(spark, folder, "documents")
+    docs = jobs.table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
