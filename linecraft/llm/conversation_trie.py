@@ -175,10 +175,14 @@ def prefix_trie(sequences: DataFrame) -> DataFrame:
             "n_children", F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"),
         )
 
+    # The root is one row of a few numbers.
     count, least = whole[1], whole[2]
-    tops = all_.sparkSession.range(1 if count else 0).select(root.alias("node"), F.lit(least).cast("long").alias("least"), F.lit(0).alias("depth"), F.lit(count).cast("long").alias("n"))
-    tops = tops.join(children, "node", "left").join(below, "node", "left").withColumns(
-        {"n_children": F.coalesce("n_children", F.lit(0).cast("long")), "leaves": F.coalesce("leaves", F.lit(1).cast("long")), "saved": F.coalesce("saved", F.lit(0).cast("long"))}
+    at_root = below.where(F.col("node") == F.lit(ROOT)).first()
+    leaves, saved = (at_root["leaves"], at_root["saved"]) if at_root else (1, 0)
+    begun = edges.where("depth = 1").count()
+    tops = all_.sparkSession.createDataFrame(
+        [(ROOT, least, 0, count, begun, leaves, saved)] if count else [],
+        "node binary, least long, depth int, n long, n_children long, leaves long, saved long",
     )
     firsts = nodes.select(F.col("node").alias("root"), F.col("least").alias("first")).unionByName(tops.select(F.col("node").alias("root"), F.col("least").alias("first")))
     inner = nodes.drop(*TOTALS).join(totals, "node").join(firsts, "root")

@@ -24,11 +24,15 @@ from linecraft.llm.exchange import answer, ask
 from linecraft.llm.repeats import framed, unframed
 from linecraft.llm.tables import Pack, bucket_of, buckets, dealt, packed, stored, unpacked
 
-#: Shingles for each 64-bit word of the one-bit parity sketch, at most. Its length is a power
-#: of two: a longer sketch folds to a shorter one by XOR of its halves. A bit for each shingle
-#: tells unrelated sets apart, as half the bits differ then and similar sets differ in 2/7.
+#: Shingles for each 64-bit word of a parity sketch, at most. Its length is a power of two: a
+#: longer sketch folds to a shorter one by XOR of its halves. A bit for each shingle tells
+#: unrelated sets apart, as half the bits differ then and similar sets differ in 2/7.
 PARITY = 64
 
+#: The same of the fine sketch, which also tells copies of one original apart that are less
+#: similar to each other than to it: sets below a similarity of 0.73 seldom pass for 0.75.
+FINE = 16
+
 #: Slots of the table of common shingles, by the top bits of their hashes: 1 MB in all.
 SLOTS = 1 << 20
 
@@ -64,9 +68,9 @@ class Sets:
         """The shingles of some texts, and the place in ``texts`` that each belongs to."""
         return self.hashes[ragged(self.edge[texts], self.size[texts])], np.repeat(np.arange(len(texts)), self.size[texts])
 
-    def parity(self, texts: np.ndarray) -> pa.Array:
+    def parity(self, texts: np.ndarray, shingles: int) -> pa.Array:
         """Bit sketches of some texts, in which every shingle flips one bit."""
-        words_ = 1 << np.maximum(2, np.ceil(np.log2(np.maximum(1, self.size[texts]) / PARITY)).astype(np.int64))
+        words_ = 1 << np.maximum(2, np.ceil(np.log2(np.maximum(1, self.size[texts]) / shingles)).astype(np.int64))
         edge = np.concatenate([[0], np.cumsum(words_)])
         hashes, owner = self.of(texts)
         bit, out = mix(hashes), np.zeros(edge[-1], np.uint64)
@@ -77,7 +81,7 @@ class Sets:
 
 def _classes(packs: DataFrame, n: int) -> DataFrame:
     """Each text's id, class and set size. The first text of a class in its pack also has
-    the class's parity sketch, and one row of each pack the pack's common shingles."""
+    the class's parity sketches, and one row of each pack the pack's common shingles."""
 
     def rows(batches):
         for batch in batches:
@@ -88,16 +92,16 @@ def _classes(packs: DataFrame, n: int) -> DataFrame:
                 first = np.unique(sets.class_, return_index=True)[1]
                 place = np.full(len(pack), -1)
                 place[first] = np.arange(len(first))
-                parity = sets.parity(first).take(pa.array(place, mask=place < 0))
+                parity, fine = (sets.parity(first, k).take(pa.array(place, mask=place < 0)) for k in (PARITY, FINE))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pack.ids, pa.array([number] * len(pack), pa.int64()), pa.array(sets.class_, pa.int64()),
-                        pa.array(sets.size, pa.int64()), parity, pa.array([common] + [None] * (len(pack) - 1), pa.list_(pa.int64())),
+                        pa.array(sets.size, pa.int64()), parity, fine, pa.array([common] + [None] * (len(pack) - 1), pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "pack", "class", "n_shingles", "parity", "common"],
+                    ["doc_id", "pack", "class", "n_shingles", "parity", "fine", "common"],
                 )
 
-    return packs.mapInArrow(rows, "doc_id long, pack long, class long, n_shingles long, parity array<long>, common array<long>")
+    return packs.mapInArrow(rows, "doc_id long, pack long, class long, n_shingles long, parity array<long>, fine array<long>, common array<long>")
 
 
 def _bands(limit: int, similarity: float) -> np.ndarray:
@@ -247,7 +251,7 @@ def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     dealt_ = members.join(blocks, "name").withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
     paired = dealt_.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return (
-        paired.join(classes.select("class", "size", "parity"), "class")
+        paired.join(classes.select("class", "size", F.col("fine").alias("parity")), "class")
         .groupBy("name", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .agg(F.collect_list(F.struct("label", "class", "size", "block", "parity")).alias("members"))
     )
@@ -305,7 +309,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFr
     # Groups that share their first member mostly share the others too, so they become one.
     member = groups.select(F.element_at("members", 1).alias("name"), F.explode("members").alias("class")).distinct()
     member = stored(member, "groups")
-    holders = texts.where("parity is not null").select("class", "pack", F.col("n_shingles").alias("size"), "parity")
+    holders = texts.where("parity is not null").select("class", "pack", F.col("n_shingles").alias("size"), "parity", "fine")
     classes = stored(holders.join(member.select("class").distinct(), "class").dropDuplicates(["class"]), "candidates")
 
     # First compare each group's members with its first one, which connects most of them.
