@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from linecraft.functions.stats import f_upper_p, t_two_sided_p
 from linecraft.operators.linear import fit_ols
-from linecraft.operators.trees import Candidate, fit, permutation_importance, predict
+from linecraft.operators.ensembles import forest_block
+from linecraft.operators.trees import (
+    Candidate, cross_validate, fit, permutation_importance, predict, training_sample,
+)
 from linecraft.plans import models, outcomes, quality, tuning
 from linecraft.plans.features import FEATURE_COLUMNS
 from tests.conftest import data_dir
@@ -120,24 +123,15 @@ def _rmse(pred, truth):
     return math.sqrt(np.mean((pred - truth) ** 2))
 
 
-def test_searches_and_refits_fit_full_ensembles(spark, monkeypatch):
-    sizes = {"forest": set(), "boosting": set()}
-
-    def measured(train, candidates, *args, **kwargs):
-        for c in candidates:
-            sizes[c.kind].add(c.size)
-        return [(i, 1, "rmse", float(i), 1) for i in range(len(candidates))]
-
-    def fitted(spark, folder, c):
-        sizes[c.kind].add(c.size)
-        return spark.createDataFrame([("game", 0.0)], "game_id string, pred double")
-
-    monkeypatch.setattr(tuning, "_RESULTS", {})
-    monkeypatch.setattr(tuning, "cross_validate", measured)
-    monkeypatch.setattr(tuning, "_fit_and_score", fitted)
-    assert tuning.refit_best(spark, data_dir("sf0.01")).count() == 2
-    assert tuning.search_space_filling(spark, data_dir("sf0.01")).count() == 20
-    assert sizes == {"forest": {1000}, "boosting": {1000}}
+def test_searches_cover_all_candidates_at_full_size(spark):
+    d = data_dir("sf0.01")
+    assert tuning.FULL == tuning.Sizes(trees=1000, rounds=1000, folds=10)
+    found = tuning.search_max_entropy(spark, d)
+    folds = found.select("fold").distinct().count()
+    assert found.where("metric = 'rmse'").count() == 30 * folds
+    best = tuning.top_candidates(spark, d).collect()
+    means = [r["mean"] for r in best]
+    assert len(best) == 10 and means == sorted(means)
 
 
 @pytest.mark.parametrize("job", [tuning.forest_fit, tuning.boosted_fit])
@@ -160,33 +154,77 @@ def test_planted_feature_ranks_first(spark):
     rows = [(f"g{i}", float(y[i]), *map(float, x[i])) for i in range(n)]
     df = spark.createDataFrame(rows, ["game_id", "label", *FEATURE_COLUMNS])
     train, holdout = df.where(F.col("game_id") < "g3"), df.where(F.col("game_id") >= "g3")
-    model = fit(train, Candidate("forest", min_n=5, mtry=3, size=30), "label", FEATURE_COLUMNS)
+    model = fit(spark, training_sample(train, "game_id", "label", FEATURE_COLUMNS), Candidate("forest", min_n=5, mtry=3, size=30))
     ranked = permutation_importance(model, holdout, "game_id", "label", FEATURE_COLUMNS).orderBy("rank").collect()
     assert ranked[0].feature == FEATURE_COLUMNS[2]
     assert len(ranked) == len(FEATURE_COLUMNS)
     assert predict(model, holdout).count() == holdout.count()
 
 
-def test_cross_validation_holds_out_every_row_once(spark):
-    # Made-up rows with a planted signal; two small forests over three folds.
-    from linecraft.operators.folds import fold_of
-    from linecraft.operators.trees import concurrent_fits, cross_validate, prepare
-
-    rng = np.random.default_rng(5)
-    n = 150
+def planted(spark, n=150, seed=5):
+    """Made-up rows whose label follows the first feature."""
+    rng = np.random.default_rng(seed)
     x = rng.integers(1, 30, size=(n, len(FEATURE_COLUMNS))).astype(float)
     y = 1.5 * x[:, 0] + rng.normal(0, 1, n)
     rows = [(f"g{i}", float(y[i]), *map(float, x[i])) for i in range(n)]
-    df = spark.createDataFrame(rows, ["game_id", "label", *FEATURE_COLUMNS])
-    train = prepare(df.withColumn("fold", fold_of("game_id", 234, 3)), "game_id", "label", FEATURE_COLUMNS, ["fold"])
-    candidates = [Candidate("forest", min_n=2, mtry=2, size=5), Candidate("forest", min_n=10, mtry=8, size=5)]
-    out = cross_validate(train, candidates, "label", FEATURE_COLUMNS, seed=1)
-    folds = {r[0] for r in train.select("fold").distinct().collect()}
-    assert {(i, f, m) for i, f, m, _, _ in out} == {
-        (i, f, m) for i in range(2) for f in folds for m in ("mae", "mape", "rmse", "rsq")
+    return spark.createDataFrame(rows, ["game_id", "label", *FEATURE_COLUMNS])
+
+
+def test_cross_validation_holds_out_every_row_once(spark):
+    from linecraft.operators.folds import fold_of
+
+    df = planted(spark).withColumn("fold", fold_of("game_id", 234, 3))
+    sample = training_sample(df, "game_id", "label", FEATURE_COLUMNS, "fold")
+    candidates = [
+        Candidate("forest", min_n=2, mtry=2, size=5), Candidate("boosting", min_n=2, tree_depth=3, learn_rate=0.1, size=40),
+        Candidate("boosting", min_n=5, tree_depth=9, learn_rate=1e-9, size=40),
+    ]
+    out = cross_validate(spark, sample, candidates).collect()
+    assert {(r.candidate, r.fold, r.metric) for r in out} == {
+        (i, f, m) for i in range(3) for f in (1, 2, 3) for m in ("mae", "mape", "rmse", "rsq")
     }
-    for i in range(2):
-        held = {f: k for c, f, m, _, k in out if c == i and m == "rmse"}
-        assert sum(held.values()) == n
-    assert all(v is not None and math.isfinite(v) for _, _, m, v, _ in out if m in ("mae", "rmse"))
-    assert 1 <= concurrent_fits(spark, n, len(out)) <= spark.sparkContext.defaultParallelism
+    rmse = {(r.candidate, r.fold): (r.value, r.n) for r in out if r.metric == "rmse"}
+    for i in range(3):
+        assert sum(n for (c, _), (_, n) in rmse.items() if c == i) == 150
+    # Boosting at a useful rate beats one that never moves from the mean.
+    assert all(rmse[1, f][0] < 0.5 * rmse[2, f][0] for f in (1, 2, 3))
+
+
+def best_split(x, y, least):
+    """Lowest squared error of any split of the rows by one feature, by trying all of them."""
+    found = np.inf
+    for f in range(x.shape[1]):
+        for cut in np.unique(x[:, f])[:-1]:
+            a, b = y[x[:, f] <= cut], y[x[:, f] > cut]
+            if min(len(a), len(b)) >= least:
+                found = min(found, ((a - a.mean()) ** 2).sum() + ((b - b.mean()) ** 2).sum())
+    return found
+
+
+@pytest.mark.parametrize("least", [1, 7])
+def test_first_split_is_the_best_of_all(least):
+    from linecraft.operators.ensembles import Growth, grow
+
+    rng = np.random.default_rng(least)
+    for _ in range(20):
+        x, y = rng.integers(0, 9, size=(40, 4)), rng.normal(size=40)
+        rule = Growth(np.array([2]), np.array([least]), np.array([1]), 4)
+        tree = grow(x, np.arange(40), np.zeros(40, int), np.ones(40), y, rule, rng)
+        left = y - tree.leaf_values(x, np.arange(40), np.zeros(40, int))
+        assert math.isclose((left**2).sum(), best_split(x, y, least), rel_tol=1e-9)
+
+
+def test_a_forest_does_not_depend_on_partitions_and_bounds_its_rows(spark):
+    df, c = planted(spark), Candidate("forest", min_n=3, mtry=3, size=120)
+    fits = [fit(spark, training_sample(rows, "game_id", "label", FEATURE_COLUMNS, max_rows=100), c) for rows in (df.repartition(7), df.coalesce(1))]
+    a, b = (np.array([r.pred for r in predict(m, df).orderBy("game_id").collect()]) for m in fits)
+    assert (a == b).all()
+    assert sum(block.roots for block in fits[0].trees) == 120
+    assert len(training_sample(df, "game_id", "label", FEATURE_COLUMNS, max_rows=100)) == 100
+
+
+def test_unlimited_trees_fit_their_rows():
+    x = np.arange(60)[:, None]
+    block = forest_block(x, x[:, 0].astype(float), 200, 1, 1, [1, 0])
+    row, tree = np.tile(np.arange(60), 200), np.repeat(np.arange(200), 60)
+    assert np.abs(block.leaf_values(x, row, tree).reshape(200, 60).mean(axis=0) - x[:, 0]).max() < 1.5
