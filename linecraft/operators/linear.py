@@ -9,11 +9,14 @@ expressions, so scoring stays inside whole-stage code generation.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from linecraft.functions.stats import f_upper_p, t_two_sided_p
 
@@ -103,24 +106,53 @@ def fit_ols(df: DataFrame, label: str, features: list[str]) -> LinearFit:
     return _solve(row, features, pairs)
 
 
-def fit_ols_excluding_groups(df: DataFrame, label: str, features: list[str], group: str) -> dict:
-    """For each value ``g`` of ``group``, the fit on all rows outside ``g``.
+def gram_sums(df: DataFrame, label: str, features: list[str], group: list[str]) -> dict[tuple, dict[str, float]]:
+    """Sums of all products of label and features for each group: all that fits on unions of groups need.
 
-    One aggregation per group gives per-group Gram matrices; each
-    leave-one-group-out fit subtracts its group from the total.
+    One aggregation; one row of sums per group reaches the driver.
     """
     used = df.where(F.col(label).isNotNull())
     for f in features:
         used = used.where(F.col(f).isNotNull())
-    aggs, pairs = _gram_aggs(label, features)
-    rows = used.groupBy(group).agg(*aggs).collect()
-    names = [f"xx_{i}_{j}" for i, j in pairs] + [f"xy_{i}" for i in range(len(features) + 1)]
-    total = {k: sum((r[k] or 0.0) for r in rows) for k in names}
-    fits = {}
-    for r in rows:
-        rest = {k: total[k] - (r[k] or 0.0) for k in names}
-        fits[r[group]] = _solve(rest, features, pairs)
-    return fits
+    aggs, _ = _gram_aggs(label, features)
+    rows = used.groupBy(*group).agg(*aggs).collect()
+    return {tuple(r[g] for g in group): {k: v or 0.0 for k, v in r.asDict().items() if k not in group} for r in rows}
+
+
+def add_sums(parts: Iterable[dict[str, float]]) -> dict[str, float]:
+    total: dict[str, float] = {}
+    for part in parts:
+        for k, v in part.items():
+            total[k] = total.get(k, 0.0) + v
+    return total
+
+
+def fit_from_sums(sums: dict[str, float], features: list[str]) -> LinearFit:
+    """The fit on the rows behind ``sums`` (see ``gram_sums``)."""
+    _, pairs = _gram_aggs("", features)
+    return _solve(defaultdict(float, sums), features, pairs)
+
+
+def fit_ols_excluding_groups(df: DataFrame, label: str, features: list[str], group: str) -> dict:
+    """For each value ``g`` of ``group``, the fit on all rows outside ``g``."""
+    parts = gram_sums(df, label, features, [group])
+    return {g[0]: fit_from_sums(add_sums(v for h, v in parts.items() if h != g), features) for g in parts}
+
+
+def predict_by_group(df: DataFrame, fits: dict[tuple, LinearFit], group: list[str], features: list[str]) -> DataFrame:
+    """Add ``pred`` from the fit of each row's group; rows of groups without a fit are dropped.
+
+    The fits are one small row for each group, joined by broadcast.
+    """
+    names = [f"_b{i}" for i in range(len(features) + 1)]
+    rows = [(*g, *[float(c) if i in fit.kept else 0.0 for i, c in enumerate(fit.coef)]) for g, fit in fits.items()]
+    keys = [f for f in df.select(*group).schema.fields]
+    schema = StructType(keys + [StructField(n, DoubleType()) for n in names])
+    table = df.sparkSession.createDataFrame(rows, schema)
+    pred = F.col(names[0])
+    for name, feature in zip(names[1:], features):
+        pred = pred + F.col(name) * F.col(feature)
+    return df.join(F.broadcast(table), group).withColumn("pred", pred).drop(*names)
 
 
 def fit_statistics(df: DataFrame, fit: LinearFit, label: str) -> dict:

@@ -10,6 +10,9 @@ partition and group) are added as offsets.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +58,27 @@ def shifted_sums(indexed: DataFrame, group: list[str], values: list[str], shifts
     contrib = indexed.select(
         *group, "_idx", *values, F.explode(F.array(*[F.lit(k) for k in shifts])).alias("_k")
     ).withColumn("_target", F.col("_idx") + F.col("_k"))
+    # Added oldest first, as a window frame does: floating-point sums then agree to the last bit.
+    at = lambda v, k: F.max(F.when(F.col("_k") == k, F.col(v)))
+    in_order = lambda v: reduce(lambda a, b: a + b, [F.coalesce(at(v, k), F.lit(0)) for k in sorted(shifts, reverse=True)])
     sums = contrib.groupBy(*group, "_target").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(v).alias(f"_sum_{v}") for v in values]
+        F.count(F.lit(1)).alias("_rows"), *[in_order(v).alias(f"_sum_{v}") for v in values]
     ).withColumnRenamed("_target", "_idx")
     return indexed.join(sums, [*group, "_idx"], "left")
+
+
+def exact_quantiles(df: DataFrame, column: str, quantiles: list[float]) -> list[float | None]:
+    """Quantiles of ``column`` interpolated at position ``(n - 1) * q``, without sorting in one task.
+
+    Values get their global rank from range partitions; only those next to a quantile reach
+    the driver. NULL values are left out; without others every quantile is None.
+    """
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_value"))
+    ranked = ordered_prefix(values, [], [F.col("_value")])
+    n = ranked.count()
+    if not n:
+        return [None] * len(quantiles)
+    places = [(n - 1) * q for q in quantiles]
+    wanted = sorted({k for p in places for k in (math.floor(p), math.ceil(p))})
+    at = {r["_before"]: r["_value"] for r in ranked.where(F.col("_before").isin(wanted)).collect()}
+    return [at[math.floor(p)] + (p - math.floor(p)) * (at[math.ceil(p)] - at[math.floor(p)]) for p in places]

@@ -57,6 +57,22 @@ def trailing_totals(team_games: DataFrame, window: int = 4, split_groups: bool =
     return out.select(*cols)
 
 
+def rate_columns(window: int) -> list[Column]:
+    """EPA per play of each measure over the ``window`` rows before each row of its panel."""
+    frame = _panel(-window, -1)
+    both = lambda m: (full_frame_sum(f"total_{m}_{kind}", frame, window) for kind in ("epa", "plays"))
+    return [F.try_divide(epa, plays.cast("double")).alias(f"rolling_{m}_epa_avg") for m in MEASURE_NAMES for epa, plays in [both(m)]]
+
+
+def rates_by_window(team_games: DataFrame, windows: list[int]) -> DataFrame:
+    """``trailing_rates`` for several lengths at once, one row per team-game and ``window``.
+
+    All lengths are frames over one sort of the panels.
+    """
+    each = [F.struct(F.lit(k).alias("window"), *rate_columns(k)) for k in windows]
+    return team_games.withColumn("_rates", F.array(*each)).select(*team_games.columns, F.inline("_rates"))
+
+
 def trailing_rates(team_games: DataFrame, window: int = 4, split_groups: bool = False) -> DataFrame:
     """EPA per play over the ``window`` games before this one, for each measure.
 
@@ -73,13 +89,7 @@ def trailing_rates(team_games: DataFrame, window: int = 4, split_groups: bool =
             ratio = F.try_divide(F.col(f"_sum_total_{m}_epa"), F.col(f"_sum_total_{m}_plays").cast("double"))
             out = out.withColumn(f"rolling_{m}_epa_avg", F.when(F.col("_rows") == window, ratio))
         return out.select(*cols, *[f"rolling_{m}_epa_avg" for m in MEASURE_NAMES])
-    frame = _panel(-window, -1)
-    out = team_games
-    for m in MEASURE_NAMES:
-        epa = full_frame_sum(f"total_{m}_epa", frame, window)
-        plays = full_frame_sum(f"total_{m}_plays", frame, window)
-        out = out.withColumn(f"rolling_{m}_epa_avg", F.try_divide(epa, plays.cast("double")))
-    return out
+    return team_games.select("*", *rate_columns(window))
 
 
 def average_rank(c: str, partition: list[str], descending: bool) -> Column:

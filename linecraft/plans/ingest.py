@@ -50,9 +50,11 @@ def quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_season_plays(spark: SparkSession, data_dir: str, seasons: Iterable[int] | None = None) -> DataFrame:
     """Cleaned regular-season plays of the chosen seasons (all when None), with canonical codes."""
-    clean = clean_play_table(Tables(spark, data_dir)).where(F.col("season_type") == "REG")
-    if seasons is not None:
-        clean = clean.where(F.col("season").isin(list(seasons)))
+    chosen = None if seasons is None else sorted(seasons)
+    t = Tables(spark, data_dir, (chosen[0], chosen[-1]) if chosen else (None, None))
+    clean = clean_play_table(t).where(F.col("season_type") == "REG")
+    if chosen is not None:
+        clean = clean.where(F.col("season").isin(chosen))
     return clean.select("game_id", "play_id", "season", "week", "posteam", "defteam", "rush", "pass", "epa")
 
 

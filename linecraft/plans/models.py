@@ -20,6 +20,7 @@ from linecraft.operators.backtest import accuracy, grade_picks
 from linecraft.operators.folds import fold_of
 from linecraft.operators.linear import LinearFit, fit_ols, fit_ols_excluding_groups, fit_statistics
 from linecraft.operators.metrics import regression_metrics, summarize_metrics
+from linecraft.operators.sequence import exact_quantiles
 from linecraft.plans.features import FEATURE_COLUMNS, canonical_games, matchup_features_df
 from linecraft.plans.outcomes import cover_outcomes_df
 from linecraft.plans.features import written
@@ -56,9 +57,12 @@ def model_rows(matchups: DataFrame) -> DataFrame:
     return matchups.select("game_id", "season", negate("spread_line").alias(LABEL), *FEATURE_COLUMNS)
 
 
-def load_model_data(spark: SparkSession, data_dir: str) -> ModelData:
-    """Build the matchup table, keep the model columns and write them once for reuse."""
-    tables = Tables(spark, data_dir)
+def load_model_data(spark: SparkSession, data_dir: str, first_season: int | None = TRAIN_SEASONS[0]) -> ModelData:
+    """Build the matchup table, keep the model columns and write them once for reuse.
+
+    Seasons before ``first_season`` are neither trained nor tested on, so they aren't read.
+    """
+    tables = Tables(spark, data_dir, (first_season, None))
     rows = written(spark, model_rows(matchup_features_df(tables)), "model_rows")
     return ModelData(spark, tables, rows)
 
@@ -201,17 +205,11 @@ def linear_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, quartiles, median and maximum of the training residuals (interpolated quantiles)."""
     data = load_model_data(spark, data_dir)
     fit = linear_model(data)
+    ddl = "min double, q1 double, median double, q3 double, max double"
     if fit is None:
-        return _empty(spark, "min double, q1 double, median double, q3 double, max double")
-    resid = score(data.train, fit).select("resid")
-    r = F.col("resid")
-    return resid.agg(
-        F.min(r).alias("min"),
-        F.percentile(r, 0.25).alias("q1"),
-        F.percentile(r, 0.5).alias("median"),
-        F.percentile(r, 0.75).alias("q3"),
-        F.max(r).alias("max"),
-    )
+        return _empty(spark, ddl)
+    found = exact_quantiles(score(data.train, fit), "resid", [0.0, 0.25, 0.5, 0.75, 1.0])
+    return spark.createDataFrame([found], T._parse_datatype_string(ddl))
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +243,7 @@ def cv_linear_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _label_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_model_data(spark, data_dir).rows.select(F.col(LABEL).alias("y"))
+    return load_model_data(spark, data_dir, first_season=None).rows.select(F.col(LABEL).alias("y"))
 
 
 def line_summary(spark: SparkSession, data_dir: str, skip_nulls: bool = False) -> DataFrame:

@@ -26,18 +26,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class Tables:
-    """Lazy handles on the four league tables of one data folder."""
+    """Lazy handles on the four league tables of one data folder.
+
+    With ``seasons``, only their games and plays are read; a game and all deliveries of its
+    plays belong to one season, so the filter works on the scan.
+    """
 
     spark: SparkSession
     data_dir: str
+    seasons: tuple[int | None, int | None] = (None, None)
+
+    def _chosen(self, name: str) -> DataFrame:
+        df, (first, last) = read_table(self.spark, self.data_dir, name), self.seasons
+        if first is not None:
+            df = df.where(df["season"] >= first)
+        return df if last is None else df.where(df["season"] <= last)
 
     @property
     def games(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "games")
+        return self._chosen("games")
 
     @property
     def plays(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "plays")
+        return self._chosen("plays")
 
     @property
     def teams(self) -> DataFrame:
