@@ -9,6 +9,7 @@ to little; random strings don't.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 import zstandard
@@ -59,16 +60,27 @@ _SPANS = T.ArrayType(T.StructType([
 ]))
 
 
+#: Where the parts of an identifier meet: at separators, and before a capital after a small letter.
+_SEAM = re.compile("[+/_=-]+|(?<=[a-z])(?=[A-Z][a-z])")
+
+
+#: How much more novel a string of small letters must be: a long word of any language looks like one.
+PLAIN_WORD = 0.1
+
+
 class Novelty:
-    """Share of a string's length that it adds to the compressed text around it."""
+    """Share of a string's length that it adds to the compressed text around it.
+
+    The string is written as an identifier's parts, in lower case, as the dictionary has them.
+    """
 
     def __init__(self, identifiers: bytes = IDENTIFIERS):
         known = zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._press = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
 
     def __call__(self, around: str, candidate: str) -> float:
-        base, value = around.encode("utf-8", "replace"), candidate.encode()
-        return (len(self._press.compress(base + b"\n" + value)) - len(self._press.compress(base + b"\n"))) / len(value)
+        base, value = around.lower().encode("utf-8", "replace"), _SEAM.sub(" ", candidate).lower().encode()
+        return (len(self._press.compress(base + b"\n" + value)) - len(self._press.compress(base + b"\n"))) / len(candidate)
 
 
 def _around(text: str, start: int, end: int) -> str:
@@ -87,12 +99,21 @@ def spans(text: str, novelty: Novelty, least: float) -> list[tuple[str, int, int
     found = []
     for rank, (kind, (pattern, shortest)) in enumerate(PATTERNS.items()):
         found += [(m.start(), rank, kind, m.end(), m.start(1)) for m in pattern.finditer(text) if m.end(1) - m.start(1) >= shortest]
-    taken = [(f[0], f[3]) for f in found]
+    # Spans joined where they overlap, so that one look tells whether a string touches any.
+    begins, ends = [], []
+    for start, _, _, end, _ in sorted(found):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            begins.append(start)
+            ends.append(end)
     for m in _CANDIDATE.finditer(text):
         start, end = m.span()
-        if not _SENSITIVE.search(text[max(0, start - REACH - _LONGEST_WORD) : start]) or any(a < end and start < b for a, b in taken):
+        last = bisect_right(begins, end - 1) - 1
+        if last >= 0 and ends[last] > start or not _SENSITIVE.search(text[max(0, start - REACH - _LONGEST_WORD) : start]):
             continue
-        if novelty(_around(text, start, end), m[0]) >= least:
+        plain = m[0][1:].isalpha() and m[0][1:].islower()
+        if novelty(_around(text, start, end), m[0]) >= least + plain * PLAIN_WORD:
             found.append((start, len(PATTERNS), NOVEL, end, start))
     return [(kind, start, end, value) for start, _, kind, end, value in sorted(found)]
 

@@ -188,6 +188,19 @@ def test_every_string_in_a_sensitive_context_is_measured():
     assert [text[start:end] for _, start, end, _ in found] == [first, second, third]
 
 
+def test_names_paths_and_long_words_are_no_secrets():
+    # Sentences and keys made up for the test.
+    novelty = secret_scan.Novelty()
+    found = lambda value: [s[0] for s in secret_scan.spans(f"The secret {value} is on the third floor.\nSee there.", novelty, 0.6)]
+    for harmless in ("getCredentialManagerInstanceForUser", "secret/path/to/some/ordinary/document", "Datenschutzgrundverordnung"):
+        assert found(harmless) == []
+    draw = random.Random(4)
+    for length in (16, 24, 40):
+        for _ in range(200):
+            key = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=length))
+            assert found(key) == ["novel"], key
+
+
 def test_repeated_secrets_are_found_each_time():
     # A made-up credential, invented for this test.
     value = "xK9vQ2mPz7RtLw4NbHc8Jd5WqYt3ZsGf6BnVe1Ua"
