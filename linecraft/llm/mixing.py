@@ -82,7 +82,8 @@ def mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     See ``schedule`` for the arguments.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "size"]
-    planned = schedule(docs, weights, **options).where("copies > 0")
+    # Stored, so that sorting neither plans twice nor keeps the plan's shuffle files.
+    planned = stored(schedule(docs, weights, **options).where("copies > 0"), "planned")
     turns = planned.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     turns = turns.withColumn("finish", F.col("finish") + F.col("_turn") * F.col("source_size") / F.col("target"))
     return turns.orderBy("finish", "doc_id").select(*columns)

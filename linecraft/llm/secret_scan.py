@@ -64,10 +64,6 @@ _SPANS = T.ArrayType(T.StructType([
 _SEAM = re.compile("[+/_=-]+|(?<=[a-z])(?=[A-Z][a-z])")
 
 
-#: How much more novel a string of small letters must be: a long word of any language looks like one.
-PLAIN_WORD = 0.1
-
-
 class Novelty:
     """Share of a string's length that it adds to the compressed text around it.
 
@@ -112,8 +108,9 @@ def spans(text: str, novelty: Novelty, least: float) -> list[tuple[str, int, int
         last = bisect_right(begins, end - 1) - 1
         if last >= 0 and ends[last] > start or not _SENSITIVE.search(text[max(0, start - REACH - _LONGEST_WORD) : start]):
             continue
+        # Small letters alone are a long word of some language, which no dictionary may know.
         plain = m[0][1:].isalpha() and m[0][1:].islower()
-        if novelty(_around(text, start, end), m[0]) >= least + plain * PLAIN_WORD:
+        if not plain and novelty(_around(text, start, end), m[0]) >= least:
             found.append((start, len(PATTERNS), NOVEL, end, start))
     return [(kind, start, end, value) for start, _, kind, end, value in sorted(found)]
 
