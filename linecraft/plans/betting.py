@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,11 @@ from linecraft.sources.tables import Tables
 
 # Winnings of a successful one-unit bet at the usual price of 11 to win 10.
 PAYOUT = 10 / 11
+# Share of successful bets at which that price neither wins nor loses.
+BREAK_EVEN = 11 / 21
+
+# Resamples drawn by one task, and tasks: with 200,000 in all, shares are off by about 0.001.
+DRAWS, DRAWING_TASKS = 10_000, 20
 
 
 def walk_forward_betting(spark: SparkSession, data_dir: str, payout: float = PAYOUT) -> DataFrame:
@@ -117,3 +126,42 @@ def hit_rate_by_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = reached.groupBy("min_edge").agg(*[F.sum(c).alias(c) for c in ("rows", "hits", "decided")])
     accuracy = F.when(F.col("decided") == F.col("rows"), F.col("hits") / F.col("rows"))
     return table.select("min_edge", F.col("rows").alias("graded"), "hits", accuracy.alias("accuracy"))
+
+
+def rate_confidence(groups: DataFrame, break_even: float = BREAK_EVEN, seed: int = 11) -> DataFrame:
+    """How far a hit rate could be luck: its spread when whole groups are drawn again with replacement.
+
+    Takes ``graded`` and ``hits``, one row for each group of picks that succeed or fail
+    together, such as a week; there are few of them. Returns one row, or none without groups:
+    ``low`` and ``high`` bound the middle 95% of the rates, and ``above_break_even`` is the
+    share of rates beyond ``break_even``.
+    """
+    spark = groups.sparkSession
+    found = groups.select("graded", "hits").orderBy("graded", "hits").toPandas()
+    ddl = "weeks bigint, graded bigint, hits bigint, accuracy double, low double, high double, above_break_even double"
+    if found.empty:
+        return spark.createDataFrame([], ddl)
+    graded, hits, n = found["graded"].to_numpy(), found["hits"].to_numpy(), len(found)
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for task in batch["id"]:
+                times = np.random.default_rng([seed, int(task)]).multinomial(n, np.full(n, 1 / n), size=DRAWS)
+                yield pd.DataFrame({"rate": (times @ hits) / (times @ graded)})
+
+    rates = spark.range(0, DRAWING_TASKS, 1, DRAWING_TASKS).mapInPandas(draw, "rate double")
+    at = lambda q: F.expr(f"percentile_disc({q}) within group (order by rate)")
+    total, won = int(graded.sum()), int(hits.sum())
+    return rates.agg(
+        F.lit(n).cast("bigint").alias("weeks"), F.lit(total).cast("bigint").alias("graded"), F.lit(won).cast("bigint").alias("hits"),
+        F.lit(won / total).alias("accuracy"), at(0.025).alias("low"), at(0.975).alias("high"),
+        F.avg((F.col("rate") > break_even).cast("double")).alias("above_break_even"),
+    )
+
+
+def hit_rate_confidence(spark: SparkSession, data_dir: str, break_even: float = BREAK_EVEN) -> DataFrame:
+    """Whether the least-squares test picks beat the break-even rate by more than luck, by resampling weeks."""
+    weeks = Tables(spark, data_dir).games.select("game_id", "week")
+    picks = linear_graded_picks(spark, data_dir).where("hit is not null").join(weeks, "game_id")
+    weekly = picks.groupBy("season", "week").agg(F.count(F.lit(1)).alias("graded"), F.sum("hit").alias("hits"))
+    return rate_confidence(weekly, break_even)

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -110,3 +111,18 @@ def test_thresholds_count_every_pick_at_or_above(spark, folder):
         hits = picks.loc[edge >= r.min_edge, "hit"]
         assert (r.graded, r.hits) == (len(hits), hits.sum())
         assert math.isclose(r.accuracy, hits.mean())
+
+
+@pytest.mark.parametrize("weeks", [[(3, 2)], [(4, 1), (2, 2)], [(5, 3), (1, 0), (8, 5), (2, 1), (6, 4)]])
+def test_confidence_agrees_with_all_resamples(spark, weeks):
+    got = betting.rate_confidence(spark.createDataFrame(weeks, "graded long, hits long")).first()
+    rates = np.array([sum(h for _, h in draw) / sum(n for n, _ in draw) for draw in product(weeks, repeat=len(weeks))])
+    assert (got.weeks, got.graded, got.hits) == (len(weeks), sum(n for n, _ in weeks), sum(h for _, h in weeks))
+    near = 1e-12
+    assert np.mean(rates < got.low - near) <= 0.03 and np.mean(rates <= got.low + near) >= 0.02
+    assert np.mean(rates > got.high + near) <= 0.03 and np.mean(rates >= got.high - near) >= 0.02
+    assert abs(got.above_break_even - np.mean(rates > 11 / 21)) < 0.01
+
+
+def test_confidence_of_no_picks_is_no_row(spark):
+    assert betting.rate_confidence(spark.createDataFrame([], "graded long, hits long")).count() == 0
