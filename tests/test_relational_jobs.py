@@ -3,7 +3,7 @@
 import pytest
 
 from linecraft.plans import (
-    ingest, ingest_sql, models, models_sql, outcomes, outcomes_sql, quality, quality_sql,
+    drives, drives_sql, ingest, ingest_sql, models, models_sql, outcomes, outcomes_sql, quality, quality_sql,
 )
 from tests.conftest import compare_with_sql, data_dir
 
@@ -23,6 +23,7 @@ CASES = [
     (outcomes.team_code_usage, outcomes_sql.TEAM_CODE_USAGE_SQL),
     (outcomes.unknown_team_codes, outcomes_sql.UNKNOWN_TEAM_CODES_SQL),
     (ingest.plays_ingest, ingest_sql.PLAYS_INGEST_SQL),
+    (drives.drive_summary, drives_sql.DRIVE_SUMMARY_SQL),
     (ingest.quarantined_plays, ingest_sql.QUARANTINED_PLAYS_SQL),
     (ingest.regular_season_plays, ingest_sql.REGULAR_SEASON_PLAYS_SQL),
     (ingest.games_upsert, ingest_sql.GAMES_UPSERT_SQL),
