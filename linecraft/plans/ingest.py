@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linecraft.functions.codes import canonicalize
 from linecraft.operators.clean import clean_plays, quarantined_rows, with_rejection_reason
 from linecraft.operators.store import upsert_partitions
-from linecraft.session import fresh_work_path, work_path
+from linecraft.session import fresh_work_path, stored_table_path
 from linecraft.sources.schemas import GAME_COLUMNS, PLAY_COLUMNS
 from linecraft.sources.tables import Tables
 
@@ -69,18 +69,17 @@ def canonical_schedule(games: DataFrame, aliases: DataFrame) -> DataFrame:
 def upsert_games(spark: SparkSession, games: DataFrame, aliases: DataFrame, table_path: str) -> DataFrame:
     """Merge a schedule batch into the stored games table keyed by ``game_id``."""
     batch = canonical_schedule(games, aliases)
-    upsert_partitions(spark, batch, GAMES_KEY, table_path, ["season"])
-    return spark.read.parquet(table_path).select(*GAME_COLUMNS)
+    return upsert_partitions(spark, batch, GAMES_KEY, table_path, ["season"]).select(*GAME_COLUMNS)
 
 
 def default_games_store(spark: SparkSession, data_dir: str) -> str:
-    """The stored games table fed from ``data_dir``, below the shared checkpoint folder.
+    """The stored games table fed from ``data_dir``, below the folder of stored tables.
 
     Each source folder has its own store, so schedules of different leagues
     or test scales are never merged into one table.
     """
     source = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, "tables", f"games-{source}")
+    return stored_table_path(spark, f"games-{source}")
 
 
 def games_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

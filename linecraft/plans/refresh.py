@@ -32,8 +32,8 @@ def matchup_week_rows(plays: DataFrame, games: DataFrame, aliases: DataFrame, se
 
 
 def store_matchups(rows: DataFrame, table_path: str) -> None:
-    """Write matchup rows (with ``week``) as the stored table, replacing what is there."""
-    rows.write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(table_path)
+    """Merge matchup rows (with ``week``) into the stored table, which may not exist yet."""
+    upsert_partitions(rows.sparkSession, rows, ["game_id"], table_path, STORE_PARTITIONS)
 
 
 def refresh_matchup_week(spark: SparkSession, plays: DataFrame, games: DataFrame, aliases: DataFrame,
@@ -41,14 +41,13 @@ def refresh_matchup_week(spark: SparkSession, plays: DataFrame, games: DataFrame
     """Merge one season-week into the stored matchup table and return the stored table.
 
     Only the partition of that week is rewritten; rerunning the same week
-    leaves the table unchanged.
+    leaves the table unchanged. Games of the week that have no row any more go.
     """
     rows = matchup_week_rows(plays, games, aliases, season, week, window)
-    stored = read_stored(spark, table_path)
-    replaced = None
-    if stored is not None:
-        replaced = stored.where((F.col("season") == season) & (F.col("week") == week)).select(
-            "game_id", *STORE_PARTITIONS)
-    upsert_partitions(spark, rows, ["game_id"], table_path, STORE_PARTITIONS, replaced=replaced,
-                      keys_may_move=False)
-    return spark.read.parquet(table_path).select(*matchup_columns())
+    this_week = spark.createDataFrame([(season, week)], "season int, week int")
+    replaced = read_stored(spark, table_path, this_week)
+    if replaced is not None:
+        replaced = replaced.select("game_id", *STORE_PARTITIONS)
+    table = upsert_partitions(spark, rows, ["game_id"], table_path, STORE_PARTITIONS, replaced=replaced,
+                              keys_may_move=False)
+    return table.select(*matchup_columns())

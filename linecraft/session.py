@@ -63,3 +63,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder name below the shared checkpoint folder."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored_table_path(spark: SparkSession, name: str) -> str:
+    """Where the stored table ``name`` lies.
+
+    Set ``spark.linecraft.tables.dir`` to a shared folder to keep stored tables from one
+    application to the next. Without it they lie below the checkpoint folder, which Spark
+    creates anew for each application.
+    """
+    root = spark.conf.get("spark.linecraft.tables.dir", None)
+    return os.path.join(root, name) if root else work_path(spark, "tables", name)

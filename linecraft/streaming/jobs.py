@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linecraft.sources.schemas import PLAY_COLUMNS
 from linecraft.sources.tables import Tables
 from linecraft.streaming.plays import (
-    QUARTER_COLUMNS, TEAM_GAME_COLUMNS, IngestPaths, quarter_deriver, read_derived, read_feed,
-    read_quarantine, read_store, run_game_refresh, run_play_ingest, team_game_deriver,
+    IngestPaths, quarter_deriver, read_derived, read_feed, read_quarantine, read_store, run_game_refresh,
+    run_play_ingest, team_game_deriver,
 )
 
 
@@ -40,22 +40,22 @@ def feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def team_game_totals_feed(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep team-game efficiency totals current from newly arrived feed files; return the totals."""
-    aliases = Tables(spark, data_dir).aliases
+    derive = team_game_deriver(Tables(spark, data_dir).aliases)
     table = os.path.join(out_dir, "team_game_totals")
     run_game_refresh(
-        spark, read_feed(spark, feed_dir, max_files_per_trigger), team_game_deriver(aliases),
+        spark, read_feed(spark, feed_dir, max_files_per_trigger), derive,
         os.path.join(out_dir, "plays_latest"), table, os.path.join(out_dir, "_progress"),
     )
-    return read_derived(spark, table, TEAM_GAME_COLUMNS)
+    return read_derived(spark, table, derive)
 
 
 def quarter_epa_feed(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-game, per-quarter offensive EPA current from newly arrived feed files; return it."""
-    aliases = Tables(spark, data_dir).aliases
+    derive = quarter_deriver(Tables(spark, data_dir).aliases)
     table = os.path.join(out_dir, "quarter_epa")
     run_game_refresh(
-        spark, read_feed(spark, feed_dir, max_files_per_trigger), quarter_deriver(aliases),
+        spark, read_feed(spark, feed_dir, max_files_per_trigger), derive,
         os.path.join(out_dir, "plays_latest"), table, os.path.join(out_dir, "_progress"),
     )
-    return read_derived(spark, table, QUARTER_COLUMNS)
+    return read_derived(spark, table, derive)

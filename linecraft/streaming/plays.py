@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linecraft.functions.codes import normalize_code
 from linecraft.functions.missing import is_number
-from linecraft.operators.aggregate import team_game_columns, team_game_totals
+from linecraft.operators.aggregate import team_game_totals
 from linecraft.operators.clean import PLAY_KEY, latest_deliveries, with_rejection_reason
 from linecraft.functions.missing import nan_to_null
 from linecraft.functions.codes import alias_lookup
@@ -44,20 +45,17 @@ def merge_latest_plays(spark: SparkSession, rows: DataFrame, store_path: str) ->
     late delivery older than the stored one leaves it unchanged.
     """
     batch = latest_deliveries(rows).withColumn("game_bucket", game_bucket(GAME_BUCKETS))
-    stored = read_stored(spark, store_path)
+    stored = read_stored(spark, store_path, batch.select(*PLAY_PARTITIONS))
     if stored is not None:
-        touched = batch.select(*PLAY_PARTITIONS).distinct()
-        same = (
-            stored.join(touched, PLAY_PARTITIONS, "left_semi")
-            .join(batch.select(*PLAY_KEY), PLAY_KEY, "left_semi")
-            .select(*batch.columns)
-        )
+        same = stored.join(batch.select(*PLAY_KEY), PLAY_KEY, "left_semi").select(*batch.columns)
         batch = latest_deliveries(batch.unionByName(same))
     upsert_partitions(spark, batch, PLAY_KEY, store_path, PLAY_PARTITIONS, keys_may_move=False)
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*PLAY_COLUMNS)
+def read_store(spark: SparkSession, store_path: str, only: DataFrame | None = None) -> DataFrame:
+    """The stored plays, those of the partitions in ``only`` when given."""
+    stored = read_stored(spark, store_path, only)
+    return spark.createDataFrame([], PLAYS) if stored is None else stored.select(*PLAY_COLUMNS)
 
 
 @dataclass
@@ -111,10 +109,14 @@ def run_play_ingest(
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    stored = read_stored(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], StructType([*PLAYS.fields, StructField("reason", StringType())]))
-    return stored.select(*PLAY_COLUMNS, "reason")
+    """Rejected rows with their reasons; none before the first batch."""
+    columns = StructType([*PLAYS.fields, StructField("reason", StringType())])
+    try:
+        return spark.read.schema(columns).parquet(path).select(*columns.names)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
 
 
 # Derived per-game tables ---------------------------------------------------------
@@ -124,7 +126,9 @@ def _refresh_games(spark: SparkSession, batch: DataFrame, store_path: str, table
     merge_latest_plays(spark, batch, store_path)
     affected = batch.select("game_id").distinct().withColumn("game_bucket", game_bucket(DERIVED_BUCKETS))
     affected = affected.checkpoint(eager=True)
-    plays = read_store(spark, store_path).join(affected.select("game_id"), "game_id", "left_semi")
+    # A game belongs to one season, but plays of an unscheduled one may carry several weeks.
+    places = batch.select("season", game_bucket(GAME_BUCKETS).alias("game_bucket"))
+    plays = read_store(spark, store_path, places).join(affected.select("game_id"), "game_id", "left_semi")
     rows = derive(plays).withColumn("game_bucket", game_bucket(DERIVED_BUCKETS))
     upsert_partitions(spark, rows, ["game_id"], table_path, ["game_bucket"], replaced=affected,
                       keys_may_move=False)
@@ -151,9 +155,6 @@ def team_game_deriver(aliases: DataFrame):
     return lambda plays: team_game_totals(plays, aliases)
 
 
-QUARTER_COLUMNS = ["game_id", "qtr", "team", "plays", "epa", "rush_plays", "pass_plays"]
-
-
 def quarter_totals(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per game, quarter and offense: plays, EPA sum, rushes and passes over the latest deliveries."""
     used = latest_deliveries(plays).where(F.col("posteam").isNotNull() & is_number("epa"))
@@ -174,8 +175,8 @@ def quarter_deriver(aliases: DataFrame):
     return lambda plays: quarter_totals(plays, aliases)
 
 
-def read_derived(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-TEAM_GAME_COLUMNS = team_game_columns()
+def read_derived(spark: SparkSession, path: str, derive) -> DataFrame:
+    """The stored per-game table that ``derive`` feeds; without rows, what it makes of no plays."""
+    none = derive(spark.createDataFrame([], PLAYS))
+    stored = read_stored(spark, path)
+    return none if stored is None else stored.select(*none.columns)
