@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from linecraft.functions.codes import canonicalize
 from linecraft.functions.missing import is_number
 from linecraft.operators.clean import latest_deliveries
+from linecraft.operators.elo import elo_before_games
 from linecraft.operators.ratings import pair_ratings
+from linecraft.plans.features import canonical_games
 from linecraft.sources.tables import Tables
 
 
@@ -34,3 +36,16 @@ def opponent_adjusted_efficiency(spark: SparkSession, data_dir: str, penalty: fl
         "season", "kind", "team", F.col("n_one").alias("offense_plays"), F.col("n_other").alias("defense_plays"),
         F.col("mean").alias("league_epa"), F.col("one_value").alias("offense_epa"), F.col("other_value").alias("defense_epa"),
     )
+
+
+def elo_ratings(spark: SparkSession, data_dir: str, k: float = 20.0, home_edge: float = 65.0) -> DataFrame:
+    """Elo ratings of both teams before every game, and the home team's chance of winning.
+
+    Ratings start at 1500 and carry over between seasons. ``k`` is the most a week can move a
+    rating, ``home_edge`` what playing at home is worth.
+    """
+    t = Tables(spark, data_dir)
+    games = canonical_games(t.games, t.aliases).select("game_id", "season", "week", "away_team", "home_team", "result")
+    return elo_before_games(games, k, home_edge).select(
+        "game_id", "season", "week", "away_team", "home_team", "away_rating", "home_rating", "home_win_probability",
+    )

@@ -121,3 +121,26 @@ def test_quantiles_equal_numpy(spark, values):
     q = [0.0, 0.25, 0.5, 0.75, 1.0]
     some = [v for v in values if v is not None]
     assert exact_quantiles(df, "v", q) == (list(np.quantile(some, q)) if some else [None] * 5)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_elo_equals_one_week_after_another(spark, folder):
+    d = data_dir(folder)
+    canonical = codes(spark, d)
+    games = pd.read_parquet(f"{d}/games.parquet")
+    rating, want = defaultdict(lambda: 1500.0), {}
+    for _, week in games.groupby(["season", "week"]):
+        changes = defaultdict(list)
+        for g in week.itertuples():
+            away, home = canonical(g.away_team), canonical(g.home_team)
+            e = 1 / (1 + 10 ** ((rating[away] - rating[home] - 65) / 400))
+            want[g.game_id] = (rating[away], rating[home], e)
+            if not pd.isna(g.result):
+                s = 1 if g.result > 0 else 0.5 if g.result == 0 else 0
+                changes[home].append(s - e)
+                changes[away].append(e - s)
+        for team, c in changes.items():
+            rating[team] += 20 * sum(c) / len(c)
+    got = {r.game_id: (r.away_rating, r.home_rating, r.home_win_probability) for r in ratings.elo_ratings(spark, d).collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(a - b) for g in want for a, b in zip(got[g], want[g])) < 1e-7
