@@ -16,10 +16,19 @@ SYMBOL = r"[#*$%&|<>]"
 
 #: Between the entries of a menu; a line of short entries is navigation.
 SEPARATOR, ENTRIES, ENTRY_WORDS = r"[|>»·]", 4, 4
+#: Phrases of page furniture in English, French, German and Spanish.
 BOILERPLATE = (
-    r"(?i)all rights reserved|terms of (use|service)|privacy policy|cookies?\b.{0,40}\b(accept|policy|settings)"
-    r"|enable javascript|lorem ipsum|click here|subscribe to our|skip to (main )?content"
+    r"(?iu)all rights reserved|terms of (?:use|service)|privacy policy|cookies?\b.{0,40}\b(?:accept|policy|settings)"
+    r"|enable javascript|lorem ipsum|click here|subscribe to our|skip to (?:main )?content"
+    r"|tous droits réservés|conditions (?:générales )?d['’]utilisation|politique de confidentialité|cliquez ici"
+    r"|abonnez-vous à notre|aller au contenu|activer javascript"
+    r"|alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|hier klicken|klicken sie hier"
+    r"|abonnieren sie unseren|zum inhalt springen|javascript aktivieren"
+    r"|todos los derechos reservados|(?:términos|condiciones) de uso|política de privacidad|haga clic aquí"
+    r"|suscríbe(?:te|se) a nuestr[ao]|saltar al contenido|activar javascript"
 )
+#: So many lines in a row of few words each, none with punctuation, are a menu.
+MENU_LINES, MENU_WORDS = 5, 3
 #: A line is boilerplate if it has one of these phrases for every so many words. A long
 #: paragraph may mention one.
 BOILERPLATE_WORDS = 20
@@ -72,6 +81,15 @@ def good_line(line: Column) -> Column:
     return (letters * 2 >= solid) & (solid > 0) & ~navigation & ~noisy & ~endless & ~boilerplate
 
 
+def _outside_menus(lines: Column) -> Column:
+    """The lines that aren't part of a menu with one entry per line."""
+    entry = rf"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D.!?:;,…。]++){{1,{MENU_WORDS}}}[\x20\x09-\x0D]*+$"
+    marks = F.array_join(F.transform(lines, lambda x: F.when(x.rlike(entry), "m").otherwise("-")), "")
+    runs = "|".join(f"(?<=m{{{k}}})m(?=m{{{MENU_LINES - 1 - k}}})" for k in range(MENU_LINES))
+    without = lambda marked: F.filter(lines, lambda x, i: F.get(marked, i) != "x")
+    return F.when(marks.rlike(f"m{{{MENU_LINES}}}"), _let(F.split(F.regexp_replace(marks, runs, "x"), ""), without)).otherwise(lines)
+
+
 def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float = 0.2, most_lost: float = 0.5) -> DataFrame:
     """Clean each text line by line, and say which documents are worth keeping.
 
@@ -91,7 +109,7 @@ def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float =
     n_words, repeats = F.col("_words").n, F.col("_words").repeats
     docs = docs.withColumn("_words", _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeats"))))
     again = _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
-    good = F.array_join(F.filter(all_lines, lambda x: ~x.rlike(WORD) | good_line(x)), "\n")
+    good = F.array_join(F.filter(_let(all_lines, _outside_menus), lambda x: ~x.rlike(WORD) | good_line(x)), "\n")
     solid = F.length(F.regexp_replace(text, SPACE, "")).cast("long")
     failed = (n_words < least_words) | (repeats > most_repeated * n_words)
     docs = docs.withColumns({

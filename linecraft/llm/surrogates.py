@@ -3,12 +3,13 @@
 Each detected entity is enciphered within its own format: digits become digits, and letters
 become letters of the same alphabet and case, vowels vowels. The cipher is a Feistel
 network, a bijection, so two entities never share a surrogate, and one entity has the same
-surrogate in every document under the same key. Numbers are enciphered without their
+surrogate in every document under the same key. No name or mail address is its own surrogate. Numbers are enciphered without their
 separators and names word by word, so other spellings of an entity stay the same entity.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -50,7 +51,7 @@ ENTITIES = {
 ANY = "|".join(ENTITIES.values())
 
 #: Letters and digits that may stand for each other.
-ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àâäáèéêëìîïíòôöóùûüú", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+ALPHABETS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àâäáãåæèéêëìîïíòôöóõøœùûüúÿý", "çñßšžčćđłńśźżřťďňğş", "αεηιουω", "βγδζθκλμνξπρστφχψ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 
 ROUNDS = 4
 
@@ -60,32 +61,51 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _shifted(part: Column, digest: Column) -> Column:
-    """Move each letter or digit along its alphabet, as far as the digest says."""
+def _moved(part: Column, by: Callable[[Column, int], Column]) -> Column:
+    """Move each letter or digit along its alphabet: ``by`` says how far, from its place and the alphabet's length."""
 
-    def move(digest: Column, c: Column, i: Column) -> Column:
-        by, out = F.conv(F.substring(digest, i % 16 * 4 + 1, F.lit(4)), 16, 10).cast("int"), c
-        for letters in (a for low in ALPHABETS for a in dict.fromkeys((low, low.upper()))):
+    def move(c: Column, i: Column) -> Column:
+        out = c
+        for letters in (a for low in ALPHABETS for a in dict.fromkeys((low, low.upper().replace("SS", "ẞ")))):
             at = F.position(c, F.lit(letters))
-            out = F.when(at > 0, F.substring(F.lit(letters), (at - 1 + by) % len(letters) + 1, F.lit(1))).otherwise(out)
+            out = F.when(at > 0, F.substring(F.lit(letters), (at - 1 + by(i, len(letters))) % len(letters) + 1, F.lit(1))).otherwise(out)
         return out
 
-    return _let(digest, lambda d: F.array_join(F.transform(F.filter(F.split(part, ""), lambda c: c != ""), lambda c, i: move(d, c, i)), ""))
+    return F.array_join(F.transform(F.filter(F.split(part, ""), lambda c: c != ""), move), "")
+
+
+def _shifted(part: Column, digest: Column, back: bool) -> Column:
+    """Move each letter or digit as far as the digest says, or back again."""
+
+    def by(d: Column, i: Column, size: int) -> Column:
+        n = F.conv(F.substring(d, i % 16 * 4 + 1, F.lit(4)), 16, 10).cast("int") % size
+        return size - n if back else n
+
+    return _let(digest, lambda d: _moved(part, lambda i, size: by(d, i, size)))
 
 
 def encipher(text: Column, key: str) -> Column:
-    """A string of the same format; distinct strings of a format stay distinct."""
+    """Another string of the same format; distinct strings of a format stay distinct.
+
+    Between the network and its inverse every letter takes a step along its alphabet. So no
+    string with a letter or digit of an alphabet stays as it is.
+    """
     half = F.floor(F.length(text) / 2).cast("int")
     state = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
 
-    def turn(n: int) -> Callable[[Column], Column]:
+    def turn(n: int, back: bool) -> Callable[[Column], Column]:
         digest = lambda other: F.sha2(F.concat(F.lit(f"{key}:{n}:"), F.lower(other)), 256)
         if n % 2:
-            return lambda s: F.struct(_shifted(s.a, digest(s.b)).alias("a"), s.b.alias("b"))
-        return lambda s: F.struct(s.a.alias("a"), _shifted(s.b, digest(s.a)).alias("b"))
+            return lambda s: F.struct(_shifted(s.a, digest(s.b), back).alias("a"), s.b.alias("b"))
+        return lambda s: F.struct(s.a.alias("a"), _shifted(s.b, digest(s.a), back).alias("b"))
 
+    step = int(hashlib.sha256(f"{key}:step".encode()).hexdigest(), 16)
+    by = lambda i, size: F.lit(1 + step % (size - 1))
     for n in range(ROUNDS):
-        state = _let(state, turn(n))
+        state = _let(state, turn(n, False))
+    state = _let(state, lambda s: F.struct(_moved(s.a, by).alias("a"), _moved(s.b, by).alias("b")))
+    for n in reversed(range(ROUNDS)):
+        state = _let(state, turn(n, True))
     return _let(state, lambda s: F.concat(s.a, s.b))
 
 
@@ -148,17 +168,18 @@ def _number(entity: Column, key: str, head: str) -> Column:
 
 
 def _name(entity: Column, key: str) -> Column:
-    """The name with each capitalised word enciphered but for its last letter."""
+    """The name with each capitalised word enciphered; words of four letters or more keep the last one."""
     title = F.regexp_extract(entity, TITLES, 0)
     words = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), r"(?<=[^\p{L}\p{M}])|(?=[^\p{L}\p{M}])", -1)
-    other = lambda w: F.concat(encipher(F.substring(w, F.lit(1), F.length(w) - 1), key), F.substring(w, F.length(w), F.lit(1)))
+    changed = lambda w: F.when(F.length(w) < 4, F.length(w)).otherwise(F.length(w) - 1)
+    other = lambda w: F.concat(encipher(F.substring(w, F.lit(1), changed(w)), key), F.substring(w, changed(w) + 1, F.length(w)))
     return F.concat(title, F.array_join(F.transform(words, lambda w: F.when(w.rlike(r"^\p{Lu}[\p{L}\p{M}]"), other(w)).otherwise(w)), ""))
 
 
 def surrogate(entity: Column, key: str) -> Column:
     """The surrogate of one entity. What tells its type, country or gender stays: an
     address's top-level domain, a dialling code, leading zeros, a title, initials and the
-    last letter of a name's words."""
+    last letter of a name's longer words."""
     is_ = lambda kind: entity.rlike(f"^(?:{ENTITIES[kind]})$")
     top = r"\.[^.]*$"
     return (

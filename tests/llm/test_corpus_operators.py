@@ -228,6 +228,37 @@ def test_long_line_may_mention_boilerplate(spark):
     assert [r.cleaned for r in found] == [article, article, ""] and [r.kept for r in found] == [True, True, False]
 
 
+@pytest.mark.parametrize("article, footer", [
+    ("Le conseil de la ville a parlé lundi du commerce, et tous les membres étaient présents.", "Tous droits réservés. Cliquez ici."),
+    ("Der Rat der Stadt sprach am Montag über den Handel, und alle Mitglieder waren da.", "Alle Rechte vorbehalten. Datenschutzerklärung"),
+    ("El consejo de la ciudad habló el lunes del comercio, y todos los miembros estaban allí.", "TODOS LOS DERECHOS RESERVADOS. Política de privacidad"),
+])
+def test_boilerplate_in_other_languages_goes(spark, article, footer):
+    row = quality.judge_quality(spark.createDataFrame([(f"{article}\n{footer}",)], "text string")).first()
+    assert row.cleaned == article and row.kept
+
+
+def test_menus_with_an_entry_per_line_go(spark):
+    article = "The town council met on Monday, and all members came.\nIt spoke about trade."
+    menu = ["Home", "About us", "  Our new team", "Shop", "Contact"]
+    verse = "\n".join(["Red sun,", "cold sea,", "white gulls,", "one boat,", "and me."])
+    texts = ["\n".join([*menu, article]), "\n".join([article, *menu]), "\n".join([*menu[1:], article]), f"{verse}\n{article}", "x" * 300_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = [r.cleaned for r in quality.judge_quality(rows).orderBy("n").collect()]
+    assert found == [article, article, *texts[2:]]
+
+
+def test_no_name_stays_as_it_is(spark):
+    # Made-up names, invented for this test.
+    short = [a + b for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "aeiouymn"]
+    names = ["Peña", "Pine", "Can", "Cay", "Ñúñez", "Groß", "Øre", *short, *[f"{a}{b}" for a in short for b in ("ne", "ß", "rt")]]
+    frame = spark.createDataFrame([(f"Mr. {n}",) for n in names], "entity string")
+    for key in ("key", "other"):
+        found = frame.select("entity", surrogates.surrogate(F.col("entity"), key).alias("new")).collect()
+        assert not [r for r in found if r.entity == r.new]
+        assert len({r.new for r in found}) == len(set(names)) and all(len(r.entity) == len(r.new) for r in found)
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Made-up personal data, invented for this test.
     rows = [("Mail ann.lee@mail.example.com from 10.0.0.7.",), ("ann.lee@mail.example.com, +1 (212) 555-0100",), (None,), ("none",)]
