@@ -7,6 +7,8 @@ left of a document then decides on the document.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -27,6 +29,13 @@ BOILERPLATE = (
     r"|todos los derechos reservados|(?:términos|condiciones) de uso|política de privacidad|haga clic aquí"
     r"|suscríbe(?:te|se) a nuestr[ao]|saltar al contenido|activar javascript"
 )
+#: Each of those phrases has one of these parts, which are quicker to look for.
+BOILERPLATE_PARTS = [
+    "rights reserved", "terms of ", "privacy policy", "cookie", "javascript", "lorem ipsum", "click here", "subscribe to our", "skip to ",
+    "droits réservés", "utilisation", "confidentialité", "cliquez ici", "abonnez-vous", "aller au contenu",
+    "rechte vorbehalten", "nutzungsbedingungen", "datenschutzerklärung", "klicken", "abonnieren sie", "zum inhalt",
+    "derechos reservados", " de uso", "política de privacidad", "haga clic", "suscríbe", "saltar al contenido",
+]
 #: So many lines in a row of few words each, none with punctuation, are a menu.
 MENU_LINES, MENU_WORDS = 5, 3
 #: A line is boilerplate if it has one of these phrases for every so many words. A long
@@ -69,15 +78,15 @@ def repeated_words(words: Column, window: int = 5) -> Column:
     return F.when(F.size(words) > window, _let(hashes, found)).otherwise(0).cast("long")
 
 
-def good_line(line: Column) -> Column:
-    """Whether a line reads like text rather than page furniture."""
+def good_line(line: Column, furnished: Column) -> Column:
+    """Whether a line reads like text rather than page furniture; ``furnished`` says if its text may hold boilerplate."""
     letters = F.length(F.regexp_replace(line, r"[^\p{L}\p{M}]+", ""))
     solid = F.length(F.regexp_replace(line, SPACE, ""))
     words, entries = _count(line, WORD), _count(line, SEPARATOR) + 1
     navigation = (entries >= ENTRIES) & (words - entries < ENTRY_WORDS * entries)
     endless = (words >= PUNCTUATED_WORDS) & ~line.rlike(PUNCTUATION)
     noisy = _count(line, SYMBOL) > F.greatest(F.lit(3), MOST_SYMBOLS * words)
-    boilerplate = line.rlike(BOILERPLATE) & (_count(line, BOILERPLATE) * BOILERPLATE_WORDS >= words)
+    boilerplate = furnished & line.rlike(BOILERPLATE) & (_count(line, BOILERPLATE) * BOILERPLATE_WORDS >= words)
     return (letters * 2 >= solid) & (solid > 0) & ~navigation & ~noisy & ~endless & ~boilerplate
 
 
@@ -109,7 +118,9 @@ def judge_quality(docs: DataFrame, least_words: int = 10, most_repeated: float =
     n_words, repeats = F.col("_words").n, F.col("_words").repeats
     docs = docs.withColumn("_words", _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeats"))))
     again = _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
-    good = F.array_join(F.filter(_let(all_lines, _outside_menus), lambda x: ~x.rlike(WORD) | good_line(x)), "\n")
+    furnished = _let(F.lower(text), lambda t: reduce(or_, [F.contains(t, F.lit(part)) for part in BOILERPLATE_PARTS]))
+    judged = lambda f: F.filter(_let(all_lines, _outside_menus), lambda x: ~x.rlike(WORD) | good_line(x, f))
+    good = F.array_join(_let(furnished, judged), "\n")
     solid = F.length(F.regexp_replace(text, SPACE, "")).cast("long")
     failed = (n_words < least_words) | (repeats > most_repeated * n_words)
     docs = docs.withColumns({
