@@ -228,3 +228,44 @@ def test_unlimited_trees_fit_their_rows():
     block = forest_block(x, x[:, 0].astype(float), 200, 1, 1, [1, 0])
     row, tree = np.tile(np.arange(60), 200), np.repeat(np.arange(200), 60)
     assert np.abs(block.leaf_values(x, row, tree).reshape(200, 60).mean(axis=0) - x[:, 0]).max() < 1.5
+
+
+def test_forests_that_try_all_features_grow_once(spark, monkeypatch):
+    from linecraft.operators import trees
+    from linecraft.operators.folds import fold_of
+
+    df = planted(spark).withColumn("fold", fold_of("game_id", 234, 3))
+    sample = training_sample(df, "game_id", "label", FEATURE_COLUMNS, "fold")
+    forests = [Candidate("forest", min_n=k, mtry=8, size=60) for k in (9, 2, 5)]
+    tasks, in_tasks = [], trees._in_tasks
+    monkeypatch.setattr(trees, "_in_tasks", lambda spark, jobs, *rest: tasks.append(jobs) or in_tasks(spark, jobs, *rest))
+    errors = lambda found: {(r.candidate, r.fold, r.metric): r.value for r in found.collect()}
+    together = errors(cross_validate(spark, sample, forests))
+    assert tasks == [3]
+    for i, c in enumerate(forests):
+        for (_, fold, metric), value in errors(cross_validate(spark, sample, [c])).items():
+            assert math.isclose(together[i, fold, metric], value, rel_tol=1e-12)
+
+
+def test_a_boosted_model_does_not_depend_on_what_grows_along():
+    from linecraft.operators.ensembles import boost
+
+    rng = np.random.default_rng(8)
+    x, y = rng.integers(0, 9, size=(80, 4)), rng.integers(-20, 20, size=80) / 2
+    rows, same = np.arange(80), lambda n, v: np.full(n, v)
+    alone = boost(x, y, rows, same(80, 0), 50, same(1, 9), same(1, 0.1), same(1, 2))
+    beside = boost(x, y, np.append(rows[5:], rows), np.repeat([0, 1], [75, 80]), 50, same(2, 9), same(2, 0.1), same(2, 2))
+    assert np.allclose(alone.predict(x, rows, same(80, 0)), beside.predict(x, rows, same(80, 1)), atol=1e-9)
+
+
+def test_splits_are_kept_while_targets_stay(monkeypatch):
+    from linecraft.operators import ensembles
+
+    grown, grow = [], ensembles.grow
+    monkeypatch.setattr(ensembles, "grow", lambda *args: grown.append(1) or grow(*args))
+    rng = np.random.default_rng(9)
+    x, y, one = rng.integers(0, 9, size=(80, 4)), rng.normal(0, 9, 80), lambda v: np.array([v])
+    for rate, trees in ((1e-9, 1), (0.1, 50)):
+        grown.clear()
+        ensembles.boost(x, y, np.arange(80), np.zeros(80, int), 50, one(4), one(rate), one(2))
+        assert len(grown) == trees
