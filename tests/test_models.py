@@ -269,3 +269,13 @@ def test_splits_are_kept_while_targets_stay(monkeypatch):
         grown.clear()
         ensembles.boost(x, y, np.arange(80), np.zeros(80, int), 50, one(4), one(rate), one(2))
         assert len(grown) == trees
+
+
+@pytest.mark.parametrize("job", [
+    tuning.best_candidate,
+])
+def test_reports_on_several_searches_build_the_modelling_table_once(spark, monkeypatch, job):
+    loaded, load = [], tuning.load_model_data
+    monkeypatch.setattr(tuning, "load_model_data", lambda *args: loaded.append(1) or load(*args))
+    job(spark, data_dir("sf0.01"), tuning.Sizes(trees=2, rounds=2, folds=2))
+    assert len(loaded) == 1
