@@ -273,6 +273,7 @@ def test_splits_are_kept_while_targets_stay(monkeypatch):
 
 @pytest.mark.parametrize("job", [
     tuning.best_candidate,
+    tuning.tuning_curves,
     tuning.refit_best,
 ])
 def test_reports_on_several_searches_build_the_modelling_table_once(spark, monkeypatch, job):
