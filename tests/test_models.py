@@ -273,6 +273,7 @@ def test_splits_are_kept_while_targets_stay(monkeypatch):
 
 @pytest.mark.parametrize("job", [
     tuning.best_candidate,
+    tuning.model_accuracy,
     tuning.tuning_curves,
     tuning.refit_best,
 ])
