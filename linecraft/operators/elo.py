@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linecraft.session import fresh_work_path
+
 START = 1500.0
 # Points gained on the opponent that make winning ten times as likely.
 SCALE = 400.0
@@ -12,6 +14,17 @@ SCALE = 400.0
 SETTLED = 1e-9
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written and read again, which gives it its true size.
+
+    A checkpoint keeps the size estimated for its plan. Joins multiply estimates, so the number
+    would double its digits with each sweep until it fills the driver's memory.
+    """
+    path = fresh_work_path(df.sparkSession, "elo")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_ratings(games: DataFrame, ratings: DataFrame, home_edge: float) -> DataFrame:
     """``games`` with both teams' ratings before the week, and the home team's expected score."""
     side = lambda s: ratings.select("_slot", F.col("team").alias(f"{s}_team"), F.col("rating").alias(f"{s}_rating"))
@@ -31,9 +44,9 @@ def elo_before_games(games: DataFrame, k: float = 20.0, home_edge: float = 65.0)
     weeks meet in one task.
     """
     score = F.when(F.col("result") > 0, 1.0).when(F.col("result") == 0, 0.5).when(F.col("result") < 0, 0.0)
-    games = games.withColumns({"_slot": F.struct("season", "week"), "_score": score}).checkpoint(eager=True)
+    games = _written(games.withColumns({"_slot": F.struct("season", "week"), "_score": score}))
     teams = games.select("_slot", F.explode(F.array("away_team", "home_team")).alias("team")).distinct()
-    ratings = teams.withColumn("rating", F.lit(START)).checkpoint(eager=True)
+    ratings = _written(teams.withColumn("rating", F.lit(START)))
     earlier = Window.partitionBy("team").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     moved = None
     while moved is None or moved > SETTLED:
@@ -43,6 +56,6 @@ def elo_before_games(games: DataFrame, k: float = 20.0, home_edge: float = 65.0)
             "_slot", F.inline(F.array(entry("home", surprise), entry("away", -surprise))),
         ).groupBy("team", "_slot").agg(F.max("_last").alias("_last"), F.avg("_change").alias("_change"))
         rating = START + k * F.coalesce(F.sum("_change").over(earlier), F.lit(0.0))
-        ratings = weekly.select("team", "_slot", "_last", rating.alias("rating")).checkpoint(eager=True)
+        ratings = _written(weekly.select("team", "_slot", "_last", rating.alias("rating")))
         moved = ratings.agg(F.max(F.abs(F.col("rating") - F.col("_last")))).first()[0] or 0.0
     return with_ratings(games, ratings, home_edge).drop("_slot", "_score")

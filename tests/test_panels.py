@@ -144,3 +144,11 @@ def test_elo_equals_one_week_after_another(spark, folder):
     got = {r.game_id: (r.away_rating, r.home_rating, r.home_win_probability) for r in ratings.elo_ratings(spark, d).collect()}
     assert got.keys() == want.keys()
     assert max(abs(a - b) for g in want for a, b in zip(got[g], want[g])) < 1e-7
+
+
+def test_elo_size_estimates_do_not_grow_with_the_sweeps(spark):
+    from linecraft.operators.elo import elo_before_games
+
+    games = [(2020, w, "ABCD"[w % 4], "ABCD"[(w + 1 + w % 3) % 4], w % 5 - 2) for w in range(9)]
+    rated = elo_before_games(spark.createDataFrame(games, "season int, week int, away_team string, home_team string, result int"))
+    assert rated._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**300
