@@ -80,7 +80,7 @@ class Sets:
 
 
 def _classes(packs: DataFrame, n: int) -> DataFrame:
-    """Each text's id, class and set size. The first text of a class in its pack also has
+    """Each text's id, place, class and set size. The first text of a class in its pack also has
     the class's parity sketches, and one row of each pack the pack's common shingles."""
 
     def rows(batches):
@@ -95,13 +95,13 @@ def _classes(packs: DataFrame, n: int) -> DataFrame:
                 parity, fine = (sets.parity(first, k).take(pa.array(place, mask=place < 0)) for k in (PARITY, FINE))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pack.ids, pa.array([number] * len(pack), pa.int64()), pa.array(sets.class_, pa.int64()),
+                        pack.ids, pa.array([number] * len(pack), pa.int64()), pa.array(np.arange(len(pack))), pa.array(sets.class_, pa.int64()),
                         pa.array(sets.size, pa.int64()), parity, fine, pa.array([common] + [None] * (len(pack) - 1), pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "pack", "class", "n_shingles", "parity", "fine", "common"],
+                    ["doc_id", "pack", "place", "class", "n_shingles", "parity", "fine", "common"],
                 )
 
-    return packs.mapInArrow(rows, "doc_id long, pack long, class long, n_shingles long, parity array<long>, fine array<long>, common array<long>")
+    return packs.mapInArrow(rows, "doc_id long, pack long, place long, class long, n_shingles long, parity array<long>, fine array<long>, common array<long>")
 
 
 def _bands(limit: int, similarity: float) -> np.ndarray:
@@ -191,21 +191,17 @@ def _groups(asked: DataFrame) -> DataFrame:
 
 
 def _sets(packs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The shingles of some classes; ``wanted`` has each with a pack that holds it."""
+    """The shingles of some classes; ``wanted`` has the pack and place of a text of each."""
     names = ["class", "shingles"]
 
     def rows(batches):
         for batch in batches:
-            for (_, pack), ask_for in zip(unpacked(batch), batch.column("classes")):
-                sets = Sets(pack, n)
-                classes, texts = np.unique(sets.class_, return_index=True)
-                texts = texts[np.isin(classes, ask_for.values.to_numpy())]
-                hashes, _ = sets.of(texts)
-                offsets = np.concatenate([[0], np.cumsum(sets.size[texts])])
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(sets.class_[texts]), lists], names)
-
-    by_pack = wanted.groupBy("pack").agg(F.collect_set("class").alias("classes"))
+            for (_, pack), places in zip(unpacked(batch), batch.column("places")):
+                sets = Sets(pack.only(places.values.to_numpy()), n)
+                lists = pa.ListArray.from_arrays(pa.array(sets.edge, pa.int32()), pa.array(sets.hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(sets.class_), lists], names)
+
+    by_pack = wanted.groupBy("pack").agg(F.collect_list("place").alias("places"))
     return packs.join(by_pack, "pack").mapInArrow(rows, "class long, shingles array<long>")
 
 
@@ -227,9 +223,8 @@ def _close(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame
 
 def _similar(packs: DataFrame, pairs: DataFrame, classes: DataFrame, n: int, similarity: float) -> DataFrame:
     """Those pairs of classes whose sets are similar, judged on the sets."""
-    pairs = stored(pairs, "pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    sets = stored(_sets(packs, classes.select("class", "pack").join(used, "class"), n), "sets")
+    sets = stored(_sets(packs, classes.select("class", "pack", "place").join(used, "class"), n), "sets")
     side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     # As long integers, since the products of large sets exceed 32 bits.
@@ -257,8 +252,11 @@ def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _across(blocks: DataFrame, similarity: float) -> DataFrame:
-    """Pairs within a group that aren't connected yet and whose parity sketches are close."""
+def _across(blocks: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Pairs within a group that aren't connected yet and whose parity sketches are close.
+
+    With ``nearest`` each member has one such pair in a block at most, that of the closest sketch.
+    """
     far = (1 - similarity) / (1 + similarity) + 1e-9
 
     def rows(batches):
@@ -275,7 +273,10 @@ def _across(blocks: DataFrame, similarity: float) -> DataFrame:
                         others = order[:a]
                         if low != high:
                             others = others[block[others] != block[i]]
-                        close = np.bitwise_count(parity[others] ^ parity[i]).sum(axis=1) <= (size[others] + size[i]) * far
+                        differ = np.bitwise_count(parity[others] ^ parity[i]).sum(axis=1)
+                        close = np.flatnonzero(differ <= (size[others] + size[i]) * far)
+                        if nearest and len(close):
+                            close = close[[differ[close].argmin()]]
                         others = class_[others[close]]
                         if len(others):
                             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(others, class_[i])), pa.array(np.maximum(others, class_[i]))], ["a", "b"])
@@ -309,20 +310,24 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, n: int = 5) -> DataFr
     # Groups that share their first member mostly share the others too, so they become one.
     member = groups.select(F.element_at("members", 1).alias("name"), F.explode("members").alias("class")).distinct()
     member = stored(member, "groups")
-    holders = texts.where("parity is not null").select("class", "pack", F.col("n_shingles").alias("size"), "parity", "fine")
+    holders = texts.where("parity is not null").select("class", "pack", "place", F.col("n_shingles").alias("size"), "parity", "fine")
     classes = stored(holders.join(member.select("class").distinct(), "class").dropDuplicates(["class"]), "candidates")
 
     # First compare each group's members with its first one, which connects most of them.
     star = member.where("name != class").select(F.col("name").alias("a"), F.col("class").alias("b"))
-    links = _similar(packs, _close(star, classes, similarity), classes, n, similarity)
-    labels = connected(links)
-    # Then compare what a group still holds of different components.
-    told = member.join(labels, member["class"] == labels["node"], "left").select("name", "class", F.coalesce("label", "class").alias("label"))
-    told = stored(told, "members")
-    open_ = told.groupBy("name").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("name")
-    pairs = _across(_blocks(told.join(open_, "name"), classes), similarity)
-    more = _similar(packs, pairs.distinct().join(star, ["a", "b"], "left_anti"), classes, n, similarity)
-    labels = connected(links.union(more))
+    near = stored(_close(star, classes, similarity), "pairs")
+    labels = connected(_similar(packs, near, classes, n, similarity))
+    # Then compare what a group still holds of different components: each member with the closest
+    # one first. That connects most of them too, so few are left of which all pairs count.
+    tried = star
+    for nearest in (True, False):
+        told = member.join(labels, member["class"] == labels["node"], "left").select("name", "class", F.coalesce("label", "class").alias("label"))
+        told = stored(told, "members")
+        open_ = told.groupBy("name").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("name")
+        pairs = _across(_blocks(told.join(open_, "name"), classes), similarity, nearest).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = tried.union(pairs)
+        labels = connected(_similar(packs, pairs, classes, n, similarity), labels)
 
     named = texts.join(labels, texts["class"] == labels["node"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("label", "class")).alias("label")
