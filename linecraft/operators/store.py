@@ -103,14 +103,24 @@ def upsert_partitions(
     merged = batch
     if stored is not None:
         merged = batch.unionByName(stored.select(*batch.columns).join(dropped, key, "left_anti"))
+    replace_partitions(spark, merged, touched, path, partition_by)
+    table = read_stored(spark, path)
+    return batch.limit(0) if table is None else table.select(*batch.columns)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, touched: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Make ``rows`` all that the partitions in ``touched`` hold; a partition without rows vanishes.
+
+    ``touched`` lists each partition once, and ``rows`` has rows of these partitions alone.
+    """
     versions = _versions(spark, path)
     last = versions.agg(F.max(VERSION)).first()[0] if versions is not None else None
     version = f"v{int(last[1:11]) + 1 if last else 1:010d}-{uuid.uuid4().hex[:8]}"
-    rows = f"{path}/rows/{VERSION}={version}"
-    # Ranges of partition and key split a large partition over several tasks and files.
-    merged.repartitionByRange(*partition_by, *key).write.partitionBy(*partition_by).parquet(rows)
+    folder = f"{path}/rows/{VERSION}={version}"
+    # Adaptive execution splits a large partition over several tasks and files.
+    rows.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(folder)
     try:
-        filled = spark.read.parquet(rows).select(*partition_by).distinct().withColumn(FILLED, F.lit(True))
+        filled = spark.read.parquet(folder).select(*partition_by).distinct().withColumn(FILLED, F.lit(True))
         touched = touched.join(filled, partition_by, "left")
     except AnalysisException as e:
         if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -118,5 +128,3 @@ def upsert_partitions(
         touched = touched.withColumn(FILLED, F.lit(False))
     listed = touched.select(*partition_by, F.coalesce(FILLED, F.lit(False)).alias(FILLED), F.lit(version).alias(VERSION))
     listed.coalesce(1).write.mode("append").parquet(f"{path}/versions")
-    table = read_stored(spark, path)
-    return batch.limit(0) if table is None else table.select(*batch.columns)

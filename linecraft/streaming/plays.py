@@ -15,7 +15,7 @@ from linecraft.operators.aggregate import team_game_totals
 from linecraft.operators.clean import PLAY_KEY, latest_deliveries, with_rejection_reason
 from linecraft.functions.missing import nan_to_null
 from linecraft.functions.codes import alias_lookup
-from linecraft.operators.store import read_stored, upsert_partitions
+from linecraft.operators.store import read_stored, replace_partitions
 from linecraft.sources.schemas import PLAY_COLUMNS, PLAYS
 
 # Plays are stored by season, week and a hash bucket of the game, so a
@@ -38,18 +38,23 @@ def read_feed(spark: SparkSession, source_dir: str, max_files_per_trigger: int |
     return reader.parquet(source_dir)
 
 
-def merge_latest_plays(spark: SparkSession, rows: DataFrame, store_path: str) -> None:
+def merge_latest_plays(spark: SparkSession, rows: DataFrame, store_path: str) -> DataFrame:
     """Merge deliveries into the play store keeping, per play, the latest ``ingested_at``.
 
     Only the stored plays that share a partition with the batch are read; a
-    late delivery older than the stored one leaves it unchanged.
+    late delivery older than the stored one leaves it unchanged. Returns the
+    games of the batch with the partitions that they touched.
     """
-    batch = latest_deliveries(rows).withColumn("game_bucket", game_bucket(GAME_BUCKETS))
-    stored = read_stored(spark, store_path, batch.select(*PLAY_PARTITIONS))
+    batch = rows.withColumn("game_bucket", game_bucket(GAME_BUCKETS))
+    games = batch.select("game_id", *PLAY_PARTITIONS).distinct().checkpoint(eager=True)
+    touched = games.select(*PLAY_PARTITIONS).distinct()
+    stored = read_stored(spark, store_path, touched)
     if stored is not None:
-        same = stored.join(batch.select(*PLAY_KEY), PLAY_KEY, "left_semi").select(*batch.columns)
-        batch = latest_deliveries(batch.unionByName(same))
-    upsert_partitions(spark, batch, PLAY_KEY, store_path, PLAY_PARTITIONS, keys_may_move=False)
+        batch = batch.unionByName(stored.select(*batch.columns))
+    # Each touched partition is written anew from one pass over its old and new deliveries.
+    latest = latest_deliveries(batch.repartition("game_id"))
+    replace_partitions(spark, latest, touched, store_path, PLAY_PARTITIONS)
+    return games
 
 
 def read_store(spark: SparkSession, store_path: str, only: DataFrame | None = None) -> DataFrame:
@@ -123,15 +128,17 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def _refresh_games(spark: SparkSession, batch: DataFrame, store_path: str, table_path: str, derive) -> None:
     """Recompute ``derive(plays)`` for the games in ``batch`` and replace their rows."""
-    merge_latest_plays(spark, batch, store_path)
-    affected = batch.select("game_id").distinct().withColumn("game_bucket", game_bucket(DERIVED_BUCKETS))
-    affected = affected.checkpoint(eager=True)
+    games = merge_latest_plays(spark, batch, store_path)
+    affected = games.select("game_id").distinct()
     # A game belongs to one season, but plays of an unscheduled one may carry several weeks.
-    places = batch.select("season", game_bucket(GAME_BUCKETS).alias("game_bucket"))
-    plays = read_store(spark, store_path, places).join(affected.select("game_id"), "game_id", "left_semi")
-    rows = derive(plays).withColumn("game_bucket", game_bucket(DERIVED_BUCKETS))
-    upsert_partitions(spark, rows, ["game_id"], table_path, ["game_bucket"], replaced=affected,
-                      keys_may_move=False)
+    plays = read_store(spark, store_path, games.select("season", "game_bucket")).join(affected, "game_id", "left_semi")
+    # Dealt by game once, plays need no further shuffle for their latest deliveries and per-game sums.
+    rows = derive(plays.repartition("game_id")).withColumn("game_bucket", game_bucket(DERIVED_BUCKETS))
+    touched = affected.select(game_bucket(DERIVED_BUCKETS).alias("game_bucket")).distinct()
+    stored = read_stored(spark, table_path, touched)
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*rows.columns).join(affected, "game_id", "left_anti"))
+    replace_partitions(spark, rows, touched, table_path, ["game_bucket"])
 
 
 def run_game_refresh(
@@ -158,17 +165,21 @@ def team_game_deriver(aliases: DataFrame):
 def quarter_totals(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per game, quarter and offense: plays, EPA sum, rushes and passes over the latest deliveries."""
     used = latest_deliveries(plays).where(F.col("posteam").isNotNull() & is_number("epa"))
-    lookup = alias_lookup(aliases)
-    used = used.withColumn("_code", normalize_code("posteam"))
-    used = used.join(lookup, used["_code"] == lookup["_alias_code"], "left").withColumn(
-        "team", F.coalesce(F.col("_alias_canonical"), F.col("_code"))
-    )
-    return used.groupBy("game_id", "qtr", "team").agg(
+    # Codes are mapped after a first sum, on one row per code instead of every play.
+    sums = used.groupBy("game_id", "qtr", "posteam").agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("epa").alias("epa"),
         F.count_if(F.col("rush") == 1).alias("rush_plays"),
         F.count_if(F.col("pass") == 1).alias("pass_plays"),
     )
+    lookup = alias_lookup(aliases)
+    sums = sums.withColumn("_code", normalize_code("posteam"))
+    sums = sums.join(lookup, sums["_code"] == lookup["_alias_code"], "left").withColumn(
+        "team", F.coalesce(F.col("_alias_canonical"), F.col("_code"))
+    )
+    return sums.groupBy("game_id", "qtr", "team").agg(
+        *[F.sum(c).alias(c) for c in ("plays", "epa", "rush_plays", "pass_plays")]
+    )
 
 
 def quarter_deriver(aliases: DataFrame):

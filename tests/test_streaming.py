@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linecraft.operators.clean import latest_deliveries
+from linecraft.operators.store import read_stored
 from linecraft.plans import features, ingest
+from linecraft.sources.schemas import PLAYS
 from linecraft.streaming import jobs
-from linecraft.streaming.plays import quarter_totals
+from linecraft.streaming.plays import merge_latest_plays, quarter_totals
 from tests.conftest import data_dir
 
 
@@ -85,3 +87,27 @@ def test_stream_quarter_epa_equals_batch(spark, feed_rounds):
         (F.abs(F.col("s.epa") - F.col("b.epa")) > 1e-9) | (F.col("s.plays") != F.col("b.plays"))
         | (F.col("s.rush_plays") != F.col("b.rush_plays")) | (F.col("s.pass_plays") != F.col("b.pass_plays"))
     ).count() == 0
+
+
+def test_a_merge_reads_its_batch_twice_at_most(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "plays")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up plays of two games; the second delivery corrects them all.
+    for delivery in (1, 2):
+        rows = spark.range(100).selectExpr(
+            "concat('g', id % 2) game_id", "id play_id", "2020 season", "1 week", "'REG' season_type", "'A' posteam",
+            "'B' defteam", "1 qtr", "1 down", "10 ydstogo", "50 yardline_100", "'run' play_type", "1 rush", "0 pass",
+            "3 yards_gained", f"{delivery}D epa", "'' desc", f"timestamp'2020-09-0{delivery}' ingested_at",
+        )
+        before = seen.value
+        merge_latest_plays(spark, rows.mapInArrow(counted, PLAYS), store)
+        assert 100 <= seen.value - before <= 200
+    stored = read_stored(spark, store)
+    assert stored.count() == 100
+    assert stored.where("epa = 2").count() == 100
