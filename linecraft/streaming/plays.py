@@ -16,6 +16,7 @@ from linecraft.operators.clean import PLAY_KEY, latest_deliveries, with_rejectio
 from linecraft.functions.missing import nan_to_null
 from linecraft.functions.codes import alias_lookup
 from linecraft.operators.store import read_stored, replace_partitions
+from linecraft.plans.features import written
 from linecraft.sources.schemas import PLAY_COLUMNS, PLAYS
 
 # Plays are stored by season, week and a hash bucket of the game, so a
@@ -75,8 +76,7 @@ class IngestPaths:
 def _ingest_batch(games: DataFrame, aliases: DataFrame, paths: IngestPaths):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = with_rejection_reason(batch, games, aliases)
-        checked = checked.checkpoint(eager=True)
+        checked = written(spark, with_rejection_reason(batch, games, aliases), "checked_plays")
         rejected = (
             checked.where(F.col("reason").isNotNull())
             .select(*PLAY_COLUMNS, "reason").withColumn("batch_id", F.lit(batch_id))
