@@ -15,7 +15,7 @@ from linecraft.sources.schemas import PLAY_COLUMNS
 from linecraft.sources.tables import Tables
 from linecraft.streaming.plays import (
     IngestPaths, quarter_deriver, read_derived, read_feed, read_quarantine, read_store, run_game_refresh,
-    run_play_ingest, team_game_deriver,
+    run_play_ingest, sum_quarters, team_game_deriver,
 )
 
 
@@ -58,4 +58,4 @@ def quarter_epa_feed(spark: SparkSession, feed_dir: str, data_dir: str, out_dir:
         spark, read_feed(spark, feed_dir, max_files_per_trigger), derive,
         os.path.join(out_dir, "plays_latest"), table, os.path.join(out_dir, "_progress"),
     )
-    return read_derived(spark, table, derive)
+    return sum_quarters(read_derived(spark, table, derive))

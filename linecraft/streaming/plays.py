@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from linecraft.functions.codes import normalize_code
 from linecraft.functions.missing import is_number
-from linecraft.operators.aggregate import team_game_totals
+from linecraft.operators.aggregate import latest_team_game_totals
 from linecraft.operators.clean import PLAY_KEY, latest_deliveries, with_rejection_reason
 from linecraft.functions.missing import nan_to_null
 from linecraft.functions.codes import alias_lookup
@@ -19,16 +19,19 @@ from linecraft.operators.store import read_stored, replace_partitions
 from linecraft.plans.features import written
 from linecraft.sources.schemas import PLAY_COLUMNS, PLAYS
 
-# Plays are stored by season, week and a hash bucket of the game, so a
-# micro-batch rewrites only the few small partitions its games live in.
+# Plays, and the per-game rows derived from them, are stored by season and a hash bucket of
+# the game. So all plays of a season's game lie in one partition, whatever their weeks, and a
+# micro-batch rewrites only the partitions that its games live in.
 GAME_BUCKETS = 16
-PLAY_PARTITIONS = ["season", "week", "game_bucket"]
-# Derived per-game tables are small; they are bucketed by game only.
-DERIVED_BUCKETS = 64
+GAME_PARTITIONS = ["season", "game_bucket"]
+# What per-game tables are derived from. Their play store leaves out the rest, mostly descriptions.
+DERIVED_FROM = [
+    "game_id", "play_id", "season", "week", "season_type", "qtr", "posteam", "defteam", "rush", "pass", "epa", "ingested_at",
+]
 
 
-def game_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("game_id")), F.lit(buckets)).cast("int")
+def game_bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("game_id")), F.lit(GAME_BUCKETS)).cast("int")
 
 
 def read_feed(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,23 +47,22 @@ def merge_latest_plays(spark: SparkSession, rows: DataFrame, store_path: str) ->
 
     Only the stored plays that share a partition with the batch are read; a
     late delivery older than the stored one leaves it unchanged. Returns the
-    games of the batch with the partitions that they touched.
+    partitions that the batch touched; each play is in them once.
     """
-    batch = rows.withColumn("game_bucket", game_bucket(GAME_BUCKETS))
-    games = batch.select("game_id", *PLAY_PARTITIONS).distinct().checkpoint(eager=True)
-    touched = games.select(*PLAY_PARTITIONS).distinct()
+    batch = rows.withColumn("game_bucket", game_bucket())
+    touched = batch.select(*GAME_PARTITIONS).distinct().checkpoint(eager=True)
     stored = read_stored(spark, store_path, touched)
     if stored is not None:
         batch = batch.unionByName(stored.select(*batch.columns))
     # Each touched partition is written anew from one pass over its old and new deliveries.
     latest = latest_deliveries(batch.repartition("game_id"))
-    replace_partitions(spark, latest, touched, store_path, PLAY_PARTITIONS)
-    return games
+    replace_partitions(spark, latest, touched, store_path, GAME_PARTITIONS)
+    return touched
 
 
-def read_store(spark: SparkSession, store_path: str, only: DataFrame | None = None) -> DataFrame:
-    """The stored plays, those of the partitions in ``only`` when given."""
-    stored = read_stored(spark, store_path, only)
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored plays."""
+    stored = read_stored(spark, store_path)
     return spark.createDataFrame([], PLAYS) if stored is None else stored.select(*PLAY_COLUMNS)
 
 
@@ -127,24 +129,21 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 # Derived per-game tables ---------------------------------------------------------
 
 def _refresh_games(spark: SparkSession, batch: DataFrame, store_path: str, table_path: str, derive) -> None:
-    """Recompute ``derive(plays)`` for the games in ``batch`` and replace their rows."""
-    games = merge_latest_plays(spark, batch, store_path)
-    affected = games.select("game_id").distinct()
-    # A game belongs to one season, but plays of an unscheduled one may carry several weeks.
-    plays = read_store(spark, store_path, games.select("season", "game_bucket")).join(affected, "game_id", "left_semi")
-    # Dealt by game once, plays need no further shuffle for their latest deliveries and per-game sums.
-    rows = derive(plays.repartition("game_id")).withColumn("game_bucket", game_bucket(DERIVED_BUCKETS))
-    touched = affected.select(game_bucket(DERIVED_BUCKETS).alias("game_bucket")).distinct()
-    stored = read_stored(spark, table_path, touched)
-    if stored is not None:
-        rows = rows.unionByName(stored.select(*rows.columns).join(affected, "game_id", "left_anti"))
-    replace_partitions(spark, rows, touched, table_path, ["game_bucket"])
+    """Merge ``batch`` into the play store and derive anew the rows of each partition that it touched."""
+    touched = merge_latest_plays(spark, batch.select(*DERIVED_FROM), store_path)
+    plays = read_stored(spark, store_path, touched)
+    if plays is not None:
+        rows = derive(plays).withColumn("game_bucket", game_bucket())
+        replace_partitions(spark, rows, touched, table_path, GAME_PARTITIONS)
 
 
 def run_game_refresh(
     spark: SparkSession, feed: DataFrame, derive, store_path: str, table_path: str, checkpoint_path: str,
 ) -> None:
-    """Keep a per-game table current from the feed: ``derive`` maps plays of some games to their rows."""
+    """Keep a per-game table current from the feed.
+
+    ``derive`` maps the latest deliveries of some games' plays to rows with their ``season`` and ``game_id``.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         _refresh_games(batch.sparkSession, batch, store_path, table_path, derive)
 
@@ -159,14 +158,19 @@ def run_game_refresh(
 
 def team_game_deriver(aliases: DataFrame):
     """Team-game efficiency totals of a set of plays (latest deliveries only)."""
-    return lambda plays: team_game_totals(plays, aliases)
+    return lambda plays: latest_team_game_totals(plays, aliases)
 
 
 def quarter_totals(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per game, quarter and offense: plays, EPA sum, rushes and passes over the latest deliveries."""
-    used = latest_deliveries(plays).where(F.col("posteam").isNotNull() & is_number("epa"))
+    return sum_quarters(latest_quarter_totals(latest_deliveries(plays), aliases))
+
+
+def latest_quarter_totals(latest: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The sums of ``quarter_totals`` by season as well, from plays that are each there once."""
+    used = latest.where(F.col("posteam").isNotNull() & is_number("epa"))
     # Codes are mapped after a first sum, on one row per code instead of every play.
-    sums = used.groupBy("game_id", "qtr", "posteam").agg(
+    sums = used.groupBy("season", "game_id", "qtr", "posteam").agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("epa").alias("epa"),
         F.count_if(F.col("rush") == 1).alias("rush_plays"),
@@ -177,13 +181,17 @@ def quarter_totals(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     sums = sums.join(lookup, sums["_code"] == lookup["_alias_code"], "left").withColumn(
         "team", F.coalesce(F.col("_alias_canonical"), F.col("_code"))
     )
-    return sums.groupBy("game_id", "qtr", "team").agg(
+    return sum_quarters(sums, "season")
+
+
+def sum_quarters(sums: DataFrame, *more: str) -> DataFrame:
+    return sums.groupBy(*more, "game_id", "qtr", "team").agg(
         *[F.sum(c).alias(c) for c in ("plays", "epa", "rush_plays", "pass_plays")]
     )
 
 
 def quarter_deriver(aliases: DataFrame):
-    return lambda plays: quarter_totals(plays, aliases)
+    return lambda plays: latest_quarter_totals(plays, aliases)
 
 
 def read_derived(spark: SparkSession, path: str, derive) -> DataFrame:

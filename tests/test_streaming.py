@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from linecraft.operators.aggregate import team_game_totals
 from linecraft.operators.clean import latest_deliveries
 from linecraft.operators.store import read_stored
 from linecraft.plans import features, ingest
@@ -111,3 +112,25 @@ def test_a_merge_reads_its_batch_twice_at_most(spark):
     stored = read_stored(spark, store)
     assert stored.count() == 100
     assert stored.where("epa = 2").count() == 100
+
+
+def test_a_play_corrected_to_another_week_is_stored_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed, store = os.path.join(root, "feed"), os.path.join(root, "out", "plays_latest")
+    spark.createDataFrame([("OLD", "NEW")], "alias string, canonical string").write.parquet(f"{root}/team_aliases.parquet")
+    # Made-up plays of one game, delivered in week 1 and then corrected to weeks 1 to 20.
+    for delivery, week in ((1, "1"), (2, "1 + id % 20")):
+        spark.range(100).selectExpr(
+            "'g' game_id", "cast(id as int) play_id", "2020 season", f"cast({week} as int) week", "'REG' season_type",
+            "if(id % 4 < 2, 'A', 'B') posteam", "if(id % 4 < 2, 'B', 'A') defteam", "1 qtr", "1 down", "10 ydstogo",
+            "50 yardline_100", "'run' play_type", "cast(id % 2 as int) rush", "cast(1 - id % 2 as int) pass",
+            "3 yards_gained", f"{delivery}D epa", "'' desc", f"timestamp'2020-09-0{delivery}' ingested_at",
+        ).select([F.col(c.name).cast(c.dataType) for c in PLAYS]).write.mode("append").parquet(feed)
+        totals = jobs.team_game_totals_feed(spark, feed, root, os.path.join(root, "out"))
+    stored = read_stored(spark, store)
+    assert stored.count() == 100
+    assert stored.where("epa = 2").count() == 100
+    # All weeks of a game share a partition, so a merge writes no folder a week.
+    assert len({os.path.dirname(f) for f in stored.inputFiles()}) == 1
+    batch = team_game_totals(latest_deliveries(spark.read.parquet(feed)), spark.read.parquet(f"{root}/team_aliases.parquet"))
+    assert _same(totals, batch)
