@@ -118,8 +118,8 @@ def test_a_play_corrected_to_another_week_is_stored_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed, store = os.path.join(root, "feed"), os.path.join(root, "out", "plays_latest")
     spark.createDataFrame([("OLD", "NEW")], "alias string, canonical string").write.parquet(f"{root}/team_aliases.parquet")
-    # Made-up plays of one game, delivered in week 1 and then corrected to weeks 1 to 20.
-    for delivery, week in ((1, "1"), (2, "1 + id % 20")):
+    # Made-up plays of one game, delivered in week 1 and then corrected to weeks 2 to 21.
+    for delivery, week in ((1, "1"), (2, "2 + id % 20")):
         spark.range(100).selectExpr(
             "'g' game_id", "cast(id as int) play_id", "2020 season", f"cast({week} as int) week", "'REG' season_type",
             "if(id % 4 < 2, 'A', 'B') posteam", "if(id % 4 < 2, 'B', 'A') defteam", "1 qtr", "1 down", "10 ydstogo",
